@@ -19,12 +19,13 @@ def warehouse_path(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{base}/{name}"
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions of ``partition_col`` present in ``df``."""
+def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str]) -> None:
+    """Overwrite only the partitions of ``partition_cols`` present in ``df``."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .parquet(path)
     )
 
