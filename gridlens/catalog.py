@@ -104,6 +104,11 @@ def as_of_text(value: str | dt.datetime) -> str:
     return text if len(text) > 10 else text + " 00:00:00"
 
 
+def as_of_seconds(value: str | dt.datetime) -> str:
+    """``as_of_text`` cut to whole seconds."""
+    return as_of_text(value)[:19]
+
+
 def ts_lit(value: str | dt.datetime) -> Column:
     """A timestamp literal, so that filters on it reach the Parquet scan."""
     return F.lit(as_of_text(value)).cast("timestamp")

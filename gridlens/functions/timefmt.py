@@ -49,7 +49,7 @@ def since(as_of, hours: int | None = None, days: int | None = None) -> Column:
     The bound is computed here rather than in Spark so that it stays a plain
     literal and the filter reaches the Parquet scan.
     """
-    start = dt.datetime.strptime(as_of_text(as_of)[:19], "%Y-%m-%d %H:%M:%S")
+    start = dt.datetime.fromisoformat(as_of_text(as_of))
     start -= dt.timedelta(hours=hours or 0, days=days or 0)
     return ts_lit(start)
 

@@ -42,5 +42,23 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one data file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet"):
+            return True
+    return False
+
+
+def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a written table; an empty or missing table gives an empty frame of ``schema``."""
+    if schema is not None and not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
