@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import lookup_join
-from gridlens.operators.sequence import ROWS_PER_CHUNK, add_chunks, micros
+from gridlens.operators.joins import stats_join
+from gridlens.operators.sequence import ROWS_PER_CHUNK, add_chunks, largest_key, micros
 
 ORDER = ["event_time", "id"]
 SIGMA_N = 3
@@ -36,32 +36,34 @@ def dedup_first(readings: DataFrame) -> DataFrame:
     )
 
 
-def _meter_means(rows: DataFrame) -> DataFrame:
-    """Mean of each meter's original non-null values (the fill for leading gaps)."""
-    return rows.groupBy("meter_id").agg(
-        (F.sum("value") / F.count("value").cast("decimal(20,0)")).cast("double").alias("__mean")
-    )
+def _mean_over(value: Column, w) -> Column:
+    """Exact mean of non-null decimal values over a window, as double."""
+    return (F.sum(value).over(w) / F.count(value).over(w).cast("decimal(20,0)")).cast("double")
 
 
-def fill_gaps(readings: DataFrame, dedup: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def fill_gaps(
+    readings: DataFrame, dedup: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
+) -> tuple[DataFrame, list[str] | None]:
     """Per-meter positional interpolation of null values; adds double ``filled``.
 
     Rows with null meter_id are dropped.  With ``dedup`` the first-copy rule
-    of ``dedup_first`` is applied first, inside the same chunks.
+    of ``dedup_first`` is applied first, inside the same partitions.  Returns
+    the rows and, when every meter fitted one partition, the window partition
+    columns the rows are already clustered by (else None).
     """
     rows = readings.filter(F.col("meter_id").isNotNull())
     chunked = add_chunks(rows, ["meter_id"], micros("event_time"), rows_per_chunk)
-    part = ["meter_id", "__chunk"]
+    part = chunked.part
     w = Window.partitionBy(*part).orderBy(*ORDER)
+    data = chunked.df
     if dedup:
         first_copy = F.lag("event_time").over(w).isNull() | (F.lag("event_time").over(w) != F.col("event_time"))
-        chunked = chunked.withColumn("__keep", first_copy).filter("__keep").drop("__keep")
-    means = _meter_means(chunked)
+        data = data.withColumn("__keep", first_copy).filter("__keep").drop("__keep")
 
     before = w.rowsBetween(Window.unboundedPreceding, 0)
     after = w.rowsBetween(0, Window.unboundedFollowing)
     nn_pos = F.when(F.col("value").isNotNull(), F.col("__pos"))
-    local = chunked.withColumn("__pos", F.row_number().over(w)).select(
+    local = data.withColumn("__pos", F.row_number().over(w)).select(
         "*",
         F.last(F.col("value"), ignorenulls=True).over(before).alias("__pv"),
         F.last(nn_pos, ignorenulls=True).over(before).alias("__pp"),
@@ -69,28 +71,42 @@ def fill_gaps(readings: DataFrame, dedup: bool = False, rows_per_chunk: int = RO
         F.first(nn_pos, ignorenulls=True).over(after).alias("__np"),
     )
 
-    chunks = local.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("__cnt"),
-        F.min_by("value", nn_pos).alias("__fv"),
-        F.min(nn_pos).alias("__fp"),
-        F.max_by("value", nn_pos).alias("__lv"),
-        F.max(nn_pos).alias("__lp"),
-    )
-    cw = Window.partitionBy("meter_id").orderBy("__chunk")
-    offset = F.coalesce(F.sum("__cnt").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    chunks = chunks.withColumn("__off", offset)
-    last_nn = F.when(F.col("__lp").isNotNull(), F.struct(F.col("__lv").alias("v"), (F.col("__off") + F.col("__lp")).alias("p")))
-    first_nn = F.when(
-        F.col("__fp").isNotNull(), F.struct(F.col("__fv").alias("v"), (F.col("__off") + F.col("__fp")).alias("p"))
-    )
-    chunks = chunks.select(
-        *part,
-        "__off",
-        F.last(last_nn, ignorenulls=True).over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev"),
-        F.first(first_nn, ignorenulls=True).over(cw.rowsBetween(1, Window.unboundedFollowing)).alias("__next"),
-    )
+    if not chunked.split:
+        joined = local.select(
+            "*",
+            _mean_over(F.col("value"), Window.partitionBy(*part)).alias("__mean"),
+            F.lit(0).cast("long").alias("__off"),
+            F.lit(None).cast("struct<v:decimal(12,2),p:long>").alias("__prev"),
+            F.lit(None).cast("struct<v:decimal(12,2),p:long>").alias("__next"),
+        )
+    else:
+        means = data.groupBy("meter_id").agg(
+            (F.sum("value") / F.count("value").cast("decimal(20,0)")).cast("double").alias("__mean")
+        )
+        chunks = local.groupBy(*part).agg(
+            F.count(F.lit(1)).alias("__cnt"),
+            F.min_by("value", nn_pos).alias("__fv"),
+            F.min(nn_pos).alias("__fp"),
+            F.max_by("value", nn_pos).alias("__lv"),
+            F.max(nn_pos).alias("__lp"),
+        )
+        cw = Window.partitionBy("meter_id").orderBy("__chunk")
+        offset = F.coalesce(F.sum("__cnt").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        chunks = chunks.withColumn("__off", offset.cast("long"))
+        last_nn = F.when(
+            F.col("__lp").isNotNull(), F.struct(F.col("__lv").alias("v"), (F.col("__off") + F.col("__lp")).alias("p"))
+        )
+        first_nn = F.when(
+            F.col("__fp").isNotNull(), F.struct(F.col("__fv").alias("v"), (F.col("__off") + F.col("__fp")).alias("p"))
+        )
+        chunks = chunks.select(
+            *part,
+            "__off",
+            F.last(last_nn, ignorenulls=True).over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias("__prev"),
+            F.first(first_nn, ignorenulls=True).over(cw.rowsBetween(1, Window.unboundedFollowing)).alias("__next"),
+        )
+        joined = stats_join(stats_join(local, chunks, part, "left"), means, ["meter_id"], "left")
 
-    joined = lookup_join(lookup_join(local, chunks, part, "left"), means, ["meter_id"], "left")
     gpos = F.col("__off") + F.col("__pos")
     prev_v = F.coalesce(F.col("__pv"), F.col("__prev.v")).cast("double")
     prev_p = F.coalesce(F.col("__off") + F.col("__pp"), F.col("__prev.p"))
@@ -104,32 +120,40 @@ def fill_gaps(readings: DataFrame, dedup: bool = False, rows_per_chunk: int = RO
         .otherwise(F.col("__mean"))
     )
     helper = [c for c in joined.columns if c.startswith("__")]
-    return joined.withColumn("filled", filled).drop(*helper)
+    return joined.withColumn("filled", filled).drop(*helper), (None if chunked.split else part)
 
 
-def sigma_bounds(df: DataFrame, value: str, n: int = SIGMA_N) -> DataFrame:
+def sigma_bounds(df: DataFrame, value: str, n: int = SIGMA_N, clustered_by: list[str] | None = None) -> DataFrame:
     """Keep rows within mean +- n sample std of their meter's non-null ``value``.
 
     A meter whose deviation is 0 keeps every row (nulls too); a meter with
-    fewer than two values (undefined deviation) loses all rows.  The per-meter
-    statistics are one small aggregate joined back, not a window.
+    fewer than two values (undefined deviation) loses all rows.  When the rows
+    are already clustered by meter (``clustered_by``) the statistics are a
+    window over those partitions; otherwise they are one small aggregate per
+    meter joined back, so a hot meter never lands in one task.
     """
-    stats = df.groupBy("meter_id").agg(F.avg(value).alias("__m"), F.stddev_samp(value).alias("__sd"))
-    joined = lookup_join(df, stats, ["meter_id"], "left")
+    if clustered_by is not None:
+        w = Window.partitionBy(*clustered_by)
+        stats_df = df.select("*", F.avg(value).over(w).alias("__m"), F.stddev_samp(value).over(w).alias("__sd"))
+    else:
+        stats = df.groupBy("meter_id").agg(F.avg(value).alias("__m"), F.stddev_samp(value).alias("__sd"))
+        stats_df = stats_join(df, stats, ["meter_id"], "left")
     v, m, sd = F.col(value), F.col("__m"), F.col("__sd")
     keep = F.when(sd == 0, F.lit(True)).otherwise(
         v.isNotNull() & (v >= m - F.lit(n) * sd) & (v <= m + F.lit(n) * sd)
     )
-    return joined.filter(sd.isNotNull() & keep).drop("__m", "__sd")
+    return stats_df.filter(sd.isNotNull() & keep).drop("__m", "__sd")
 
 
-def sigma_filter(readings: DataFrame) -> DataFrame:
+def sigma_filter(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Drop readings outside three standard deviations of their meter's mean."""
-    return sigma_bounds(readings.filter(F.col("meter_id").isNotNull()), "value")
+    rows = readings.filter(F.col("meter_id").isNotNull())
+    clustered = ["meter_id"] if largest_key(rows, ["meter_id"]) <= rows_per_chunk else None
+    return sigma_bounds(rows, "value", clustered_by=clustered)
 
 
 def interpolate_gaps(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    filled = fill_gaps(readings, dedup=False, rows_per_chunk=rows_per_chunk)
+    filled, _ = fill_gaps(readings, dedup=False, rows_per_chunk=rows_per_chunk)
     return filled.select("id", "building_id", "meter_id", "event_time", F.col("filled").alias("value"))
 
 
@@ -138,9 +162,9 @@ CLEAN_COLUMNS = ["id", "building_id", "region_id", "meter_id", "value", "voltage
 
 def clean_readings(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Dedup, fill gaps, then drop three-sigma outliers per meter; value becomes double."""
-    filled = fill_gaps(readings, dedup=True, rows_per_chunk=rows_per_chunk)
+    filled, clustered = fill_gaps(readings, dedup=True, rows_per_chunk=rows_per_chunk)
     filled = filled.withColumn("value", F.col("filled")).drop("filled")
-    return sigma_bounds(filled, "value").select(*CLEAN_COLUMNS)
+    return sigma_bounds(filled, "value", clustered_by=clustered).select(*CLEAN_COLUMNS)
 
 
 def stamp(df: DataFrame, processed_at: Column | None = None) -> DataFrame:

@@ -8,9 +8,13 @@ that adaptive execution can still split for skewed keys.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.session import checkpoint_dir
+
 # Largest dimension (rows) shipped to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -33,6 +37,30 @@ def lookup_join(
     return facts.join(dim, on=on, how=how)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and keep it in the shared checkpoint folder.
+
+    Per-key statistics are joined back to the rows they came from; writing
+    them once as a table (which also cuts lineage) means the size check and
+    the join read the stored rows instead of recomputing the upstream plan,
+    and a lost executor does not lose them.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stats_join(
+    facts: DataFrame,
+    stats: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join per-key statistics derived from ``facts`` back onto it (materialised, size-checked)."""
+    return lookup_join(facts, materialize(stats), on, how, max_rows)
+
+
 def one_row_join(left: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a single-row aggregate to every row of ``left``.
 
