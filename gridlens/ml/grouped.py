@@ -1,0 +1,201 @@
+"""One model pair per building in one job: grouped fitting with ``applyInPandas``.
+
+Spark builds every building's training set (capped at 20 real rows per hour
+of day plus the building's supplementary rows, so a group holds at most a
+few hundred rows however much history a building has) and shuffles it by
+building; each group is fitted in its own task.  The busiest building costs
+one bounded fit like any other.
+
+Ridge is the closed form of the same objective as ``models.fit_ridge``
+(intercept unpenalised).  The forest is a bagged set of regression trees
+(bootstrap samples, at least 10 rows per leaf, all features tried at each
+split, seeded), grown with numpy on the group's rows.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from gridlens.ml.features import FEATURES
+
+# Ship the group function with its module, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("building_id", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("predicted_ridge", T.DoubleType()),
+        T.StructField("predicted_forest", T.DoubleType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("mae", T.DoubleType()),
+        T.StructField("r2", T.DoubleType()),
+        T.StructField("train_rows", T.LongType()),
+        T.StructField("test_rows", T.LongType()),
+        T.StructField("params", T.StringType()),
+    ]
+)
+
+
+def ridge_fit(x: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
+    """Coefficients [intercept, w...] minimising |y - b - Xw|^2 + alpha |w|^2."""
+    a = np.hstack([np.ones((len(x), 1)), x])
+    penalty = alpha * np.eye(a.shape[1])
+    penalty[0, 0] = 0.0
+    return np.linalg.solve(a.T @ a + penalty, a.T @ y)
+
+
+def ridge_predict(coef: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return coef[0] + x @ coef[1:]
+
+
+def _grow(cells: np.ndarray, n: np.ndarray, s: np.ndarray, q: np.ndarray, idx: np.ndarray,
+          min_leaf: int, nodes: list, gains: np.ndarray) -> int:
+    """Grow a regression tree over the feature cells ``idx``; returns the node index.
+
+    Rows with equal features can never be separated, so the tree works on
+    the distinct feature vectors ("cells") with their row count ``n``, value
+    sum ``s`` and sum of squares ``q`` (bootstrap weights included).  Split
+    search and leaf sizes are exactly those of the row-level tree.
+    """
+    node = len(nodes)
+    total_n, total_s, total_q = n[idx].sum(), s[idx].sum(), q[idx].sum()
+    nodes.append([-1, 0.0, -1, -1, float(total_s / total_n)])
+    if total_n < 2 * min_leaf:
+        return node
+    parent_sse = float(total_q - total_s**2 / total_n)
+    best = None
+    for f in range(cells.shape[1]):
+        order = idx[np.argsort(cells[idx, f], kind="stable")]
+        xs = cells[order, f]
+        cn, cs, cq = np.cumsum(n[order]), np.cumsum(s[order]), np.cumsum(q[order])
+        cut = np.nonzero((xs[:-1] < xs[1:]) & (cn[:-1] >= min_leaf) & (total_n - cn[:-1] >= min_leaf))[0]
+        if not len(cut):
+            continue
+        ln, ls, lq = cn[cut], cs[cut], cq[cut]
+        rn, rs, rq = total_n - ln, total_s - ls, total_q - lq
+        sse = (lq - ls**2 / ln) + (rq - rs**2 / rn)
+        k = int(np.argmin(sse))
+        if best is None or sse[k] < best[0]:
+            best = (float(sse[k]), f, (xs[cut[k]] + xs[cut[k] + 1]) / 2.0, order[: cut[k] + 1], order[cut[k] + 1:])
+    if best is None or best[0] >= parent_sse - 1e-9 * max(1.0, abs(parent_sse)):
+        return node
+    sse, f, threshold, left, right = best
+    gains[f] += parent_sse - sse
+    nodes[node][0], nodes[node][1] = f, float(threshold)
+    nodes[node][2] = _grow(cells, n, s, q, left, min_leaf, nodes, gains)
+    nodes[node][3] = _grow(cells, n, s, q, right, min_leaf, nodes, gains)
+    return node
+
+
+def _tree_predict(nodes: list, point: np.ndarray) -> float:
+    i = 0
+    while nodes[i][0] >= 0:
+        i = nodes[i][2] if point[nodes[i][0]] <= nodes[i][1] else nodes[i][3]
+    return nodes[i][4]
+
+
+def forest_fit(x: np.ndarray, y: np.ndarray, trees: int, min_leaf: int, seed: int) -> tuple[list, np.ndarray]:
+    """Bagged regression trees; returns the trees and normalised impurity-decrease importances."""
+    rng = np.random.default_rng(seed)
+    cells, cell_of = np.unique(x, axis=0, return_inverse=True)
+    cell_of = cell_of.reshape(-1)
+    forest, gains = [], np.zeros(x.shape[1])
+    for _ in range(trees):
+        weight = np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y)).astype("float64")
+        n = np.bincount(cell_of, weights=weight, minlength=len(cells))
+        s = np.bincount(cell_of, weights=weight * y, minlength=len(cells))
+        q = np.bincount(cell_of, weights=weight * y * y, minlength=len(cells))
+        nodes: list = []
+        _grow(cells, n, s, q, np.nonzero(n > 0)[0], min_leaf, nodes, gains)
+        forest.append(nodes)
+    total = gains.sum()
+    return forest, (gains / total if total > 0 else gains)
+
+
+def forest_predict(forest: list, x: np.ndarray) -> np.ndarray:
+    return np.array([np.mean([_tree_predict(t, p) for t in forest]) for p in x])
+
+
+def _round_half_away(v: np.ndarray, digits: int) -> np.ndarray:
+    scale = 10.0**digits
+    return np.sign(v) * np.floor(np.abs(v) * scale + 0.5) / scale
+
+
+def _scores(pred: np.ndarray, y: np.ndarray) -> tuple[float, float | None]:
+    if not len(y):
+        return float("nan"), None
+    mae = float(np.mean(np.abs(pred - y)))
+    sst = float(((y - y.mean()) ** 2).sum())
+    r2 = 1.0 - float(((pred - y) ** 2).sum()) / sst if sst > 0 else None
+    return mae, r2
+
+
+def fit_building(horizon: pd.DataFrame, alpha: float, trees: int, min_leaf: int, seed: int):
+    """The group function: fit both models on a building's train rows, score test rows, forecast."""
+    hx = horizon[FEATURES].to_numpy(dtype="float64")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        building = pdf["building_id"].iloc[0]
+        pdf = pdf.sort_values("row_id", kind="stable")
+        train, test = pdf[pdf["part"] == "train"], pdf[pdf["part"] == "test"]
+        x, y = train[FEATURES].to_numpy(dtype="float64"), train["value"].to_numpy(dtype="float64")
+        tx, ty = test[FEATURES].to_numpy(dtype="float64"), test["value"].to_numpy(dtype="float64")
+        if not len(y):
+            return pd.DataFrame(columns=[f.name for f in OUTPUT_SCHEMA.fields])
+        coef = ridge_fit(x, y, alpha)
+        forest, importance = forest_fit(x, y, trees, min_leaf, seed)
+        ridge_h = _round_half_away(np.maximum(ridge_predict(coef, hx), 0.0), 2)
+        forest_h = _round_half_away(np.maximum(forest_predict(forest, hx), 0.0), 2)
+        rows = [
+            dict(building_id=building, kind="forecast", step=int(s), label=lab, predicted_ridge=float(r), predicted_forest=float(f))
+            for s, lab, r, f in zip(horizon["step"], horizon["label"], ridge_h, forest_h)
+        ]
+        for name, pred in (("ridge", ridge_predict(coef, tx)), ("forest", forest_predict(forest, tx) if len(ty) else np.array([]))):
+            mae, r2 = _scores(pred, ty)
+            params = (
+                {"intercept": float(coef[0]), "coefficients": dict(zip(FEATURES, map(float, coef[1:])))}
+                if name == "ridge"
+                else {"importances": dict(zip(FEATURES, map(float, importance))), "trees": forest}
+            )
+            rows.append(
+                dict(
+                    building_id=building,
+                    kind="model",
+                    model=name,
+                    mae=round(mae, 2) if mae == mae else None,
+                    r2=None if r2 is None else round(r2, 4),
+                    train_rows=len(y),
+                    test_rows=len(ty),
+                    params=json.dumps(params),
+                )
+            )
+        return pd.DataFrame(rows, columns=[f.name for f in OUTPUT_SCHEMA.fields])
+
+    return run
+
+
+def fit_all(training: DataFrame, horizon: pd.DataFrame, alpha: float, trees: int, min_leaf: int, seed: int) -> DataFrame:
+    """Per-building fits: forecast rows (kind forecast) and model rows (kind model).
+
+    The rows are hash-partitioned by building into an explicit number of
+    partitions first: the input is small in bytes but each group is CPU-bound
+    work, and adaptive execution would otherwise merge the small shuffle into
+    a single task.  The grouped apply reuses that partitioning.
+    """
+    spark = training.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cols = ["building_id", "row_id", "part", "value", *FEATURES]
+    spread = training.select(*cols).repartition(parts, "building_id")
+    return spread.groupBy("building_id").applyInPandas(
+        fit_building(horizon, alpha, trees, min_leaf, seed), OUTPUT_SCHEMA
+    )

@@ -42,6 +42,13 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (file or folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one data file."""
     jvm = spark.sparkContext._jvm
