@@ -108,7 +108,7 @@ def clean_readings(spark: SparkSession, tables_dir: str, output_path: str | None
     returned rows leave the stamp out.
     """
     r = CampusTables(spark, tables_dir).readings
-    path = output_path or sinks.warehouse_path(spark, CLEAN_TABLE)
+    path = output_path or sinks.warehouse_path(spark, CLEAN_TABLE, source=tables_dir)
     sinks.overwrite(cleaning.stamp(cleaning.clean_readings(r)), path)
     return sinks.read_back(spark, path).select(*cleaning.CLEAN_COLUMNS)
 
@@ -173,9 +173,9 @@ def scheduled_cleaning(
     as_of = resolve_as_of(tables, as_of)
     raw = tables.readings.filter(F.col("event_time") >= since_lit(as_of, hours=hours))
 
-    clean_path = sinks.warehouse_path(spark, CLEAN_TABLE + "_recent", output_root)
-    anomaly_path = sinks.warehouse_path(spark, ANOMALY_TABLE, output_root)
-    runs_path = sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, output_root)
+    clean_path = sinks.warehouse_path(spark, CLEAN_TABLE + "_recent", output_root, tables_dir)
+    anomaly_path = sinks.warehouse_path(spark, ANOMALY_TABLE, output_root, tables_dir)
+    runs_path = sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, output_root, tables_dir)
 
     sinks.overwrite(cleaning.stamp(cleaning.clean_readings(raw)), clean_path)
     cleaned = sinks.read_back(spark, clean_path).select(*cleaning.CLEAN_COLUMNS)

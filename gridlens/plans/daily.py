@@ -59,7 +59,7 @@ def daily_rollup_upsert(
     if day is None:
         day = dt.date.fromisoformat(resolve_as_of(tables, as_of)[:10]) - dt.timedelta(days=1)
     day = dt.date.fromisoformat(str(day)[:10])
-    path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE)
+    path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE, source=tables_dir)
     rows = _ordered(rollups.daily_summary(tables.readings, day))
     sinks.replace_partitions(rows, path, "stat_date")
     stored = sinks.read_back(spark, path).filter(F.col("stat_date") == F.lit(day.isoformat()).cast("date"))
@@ -73,7 +73,7 @@ def daily_rollup_all(spark: SparkSession, tables_dir: str, summary_path: str | N
     present); the rebuilt table is returned.
     """
     tables = CampusTables(spark, tables_dir)
-    path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE)
+    path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE, source=tables_dir)
     rows = _ordered(rollups.daily_summary(tables.readings))
     sinks.replace_partitions(rows, path, "stat_date")
     return sinks.read_back(spark, path).select(*SUMMARY_COLUMNS)

@@ -39,7 +39,7 @@ def quality_checks(spark: SparkSession, tables_dir: str, as_of=None, log_root: s
     t = CampusTables(spark, tables_dir)
     as_of = resolve_as_of(t, as_of)
     rows = quality.quality_checks(t.readings, t.meters, t.buildings, as_of)
-    sinks.append(rows.withColumn("check_time", ts_lit(as_of)), sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, log_root))
+    sinks.append(rows.withColumn("check_time", ts_lit(as_of)), sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, log_root, tables_dir))
     return rows
 
 

@@ -8,14 +8,29 @@ again instead of adding rows twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.session import checkpoint_dir
 
 
-def warehouse_path(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """Location of a derived table: ``root`` if given, else below the shared checkpoint folder."""
-    base = root.rstrip("/") if root else f"{checkpoint_dir(spark)}/tables"
+def source_tag(tables_dir: str) -> str:
+    """Short stable tag of a source tables folder, to keep derived tables of different sources apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def warehouse_path(spark: SparkSession, name: str, root: str | None = None, source: str | None = None) -> str:
+    """Location of a derived table.
+
+    ``root`` if given; else below the shared checkpoint folder, in a folder
+    per source tables folder when ``source`` is given.
+    """
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    base = f"{checkpoint_dir(spark)}/tables"
+    if source:
+        base = f"{base}/source={source_tag(source)}"
     return f"{base}/{name}"
 
 

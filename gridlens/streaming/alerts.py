@@ -140,10 +140,12 @@ def start_alert_engine(readings: DataFrame, rules: DataFrame, out_path: str, che
     return start(alert_stream(readings, rules).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def stream_alerts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_alerts(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
+) -> DataFrame:
     """Run the engine over the stored readings as a stream; return every alert it raised."""
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "alert-engine", tables_dir)
+    root = job_root(spark, "alert-engine", tables_dir, state_root)
     snapshot = f"{root}/rules"
     sinks.overwrite(tables.rules, snapshot)
     rules = sinks.read_back(spark, snapshot)

@@ -21,9 +21,16 @@ from gridlens.session import checkpoint_dir
 from gridlens.sources import sinks
 
 
-def job_root(spark: SparkSession, job: str, source: str) -> str:
+# Version of the checkpoint and sink layout; a new layout starts new folders
+# instead of resuming state written by an older one.
+STATE_LAYOUT = 2
+
+
+def job_root(spark: SparkSession, job: str, source: str, state_root: str | None = None) -> str:
+    """Folder of one streaming job over one source: ``<state_root or checkpoint dir/streams>/<job>-<tag>``."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/streams/{job}-{digest}"
+    base = state_root.rstrip("/") if state_root else f"{checkpoint_dir(spark)}/streams"
+    return f"{base}/{job}-{digest}-v{STATE_LAYOUT}"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

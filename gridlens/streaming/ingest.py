@@ -59,9 +59,9 @@ def start_ingest(
     return start(writer, checkpoint, trigger)
 
 
-def _run_ingest(spark: SparkSession, tables_dir: str) -> str:
+def _run_ingest(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> str:
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "ingest", tables_dir)
+    root = job_root(spark, "ingest", tables_dir, state_root)
     messages = table_stream(spark, tables_dir, "sensor_messages")
     writer = deduplicated(messages).writeStream.foreachBatch(
         lambda df, bid: ingest_batch(df, bid, tables.buildings, f"{root}/out")
@@ -70,22 +70,22 @@ def _run_ingest(spark: SparkSession, tables_dir: str) -> str:
     return f"{root}/out"
 
 
-def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_messages(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the ingest stream over the landed topic and return the accepted readings."""
-    out = _run_ingest(spark, tables_dir)
+    out = _run_ingest(spark, tables_dir, state_root)
     return sinks.read_back(spark, f"{out}/readings").select(*msg.READING_COLUMNS)
 
 
-def stream_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_breakdown(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the ingest stream and return the usage rows it wrote."""
-    out = _run_ingest(spark, tables_dir)
+    out = _run_ingest(spark, tables_dir, state_root)
     cols = ["kafka_partition", "kafka_offset", "building_id", "sub_type", "value", "event_time"]
     return sinks.read_back(spark, f"{out}/usage").select(*cols)
 
 
-def stream_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rejected(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the ingest stream and return its dead-letter rows."""
-    out = _run_ingest(spark, tables_dir)
+    out = _run_ingest(spark, tables_dir, state_root)
     return sinks.read_back(spark, f"{out}/rejected").select(*msg.REJECT_COLUMNS)
 
 
@@ -121,10 +121,10 @@ def threshold_path(messages: DataFrame, buildings: DataFrame, rules: DataFrame)
     )
 
 
-def stream_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_threshold_alerts(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the stateless limit-alert path over the landed topic; return the alerts appended."""
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "threshold-alerts", tables_dir)
+    root = job_root(spark, "threshold-alerts", tables_dir, state_root)
     rules_snapshot = f"{root}/rules"
     sinks.overwrite(tables.rules, rules_snapshot)
     rules = sinks.read_back(spark, rules_snapshot)

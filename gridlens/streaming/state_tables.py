@@ -67,9 +67,11 @@ def _write_hourly(batch: DataFrame, batch_id: int, path: str) -> None:
     write_batch(rows, path, batch_id, ["hour_date"])
 
 
-def stream_hourly(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
+) -> DataFrame:
     """Run the hourly aggregate over the reading stream; return the current hourly table."""
-    root = job_root(spark, "hourly", tables_dir)
+    root = job_root(spark, "hourly", tables_dir, state_root)
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
     writer = hourly_updates(readings).writeStream.outputMode("update").foreachBatch(
         lambda df, bid: _write_hourly(df, bid, f"{root}/hourly")
@@ -111,9 +113,11 @@ def _dedup_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     write_batch(out, path, batch_id, ["event_date"])
 
 
-def stream_dedup(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
+) -> DataFrame:
     """Run stream dedup over the readings in arrival order; return the kept rows."""
-    root = job_root(spark, "dedup", tables_dir)
+    root = job_root(spark, "dedup", tables_dir, state_root)
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
     writer = readings.writeStream.foreachBatch(lambda df, bid: _dedup_batch(df, bid, f"{root}/kept"))
     run_to_end(writer, f"{root}/checkpoint")
@@ -153,7 +157,7 @@ def _refresh_status(batch: DataFrame, batch_id: int, tables: CampusTables, root:
 
 
 def live_building_status(
-    spark: SparkSession, tables_dir: str, trigger: dict | None = None
+    spark: SparkSession, tables_dir: str, trigger: dict | None = None, state_root: str | None = None
 ) -> DataFrame:
     """Run the status board over the reading stream; return the board after the last refresh.
 
@@ -161,7 +165,7 @@ def live_building_status(
     refresh reads only the last hour of readings (a pushed-down range).
     """
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "status", tables_dir)
+    root = job_root(spark, "status", tables_dir, state_root)
     readings = table_stream(spark, tables_dir, "energy_readings")
     writer = readings.select("event_time").writeStream.foreachBatch(
         lambda df, bid: _refresh_status(df, bid, tables, root)
@@ -173,13 +177,15 @@ def live_building_status(
 FEED_COLUMNS = ["alert_id", "building_id", "severity", "message", "alert_value", "threshold", "status", "triggered_at"]
 
 
-def alert_feed(spark: SparkSession, tables_dir: str, last_id: int = 0, consumer: str = "default") -> DataFrame:
+def alert_feed(
+    spark: SparkSession, tables_dir: str, last_id: int = 0, consumer: str = "default", state_root: str | None = None
+) -> DataFrame:
     """Deliver alerts newer than ``last_id`` to a consumer; return everything delivered so far.
 
     The consumer's checkpoint records which alert files were delivered, so a
     restarted consumer continues where it stopped and never repeats an alert.
     """
-    root = job_root(spark, f"feed-{consumer}-{int(last_id)}", tables_dir)
+    root = job_root(spark, f"feed-{consumer}-{int(last_id)}", tables_dir, state_root)
     alerts = table_stream(spark, tables_dir, "alert_history").filter(F.col("alert_id") > F.lit(int(last_id)))
     writer = alerts.select(*FEED_COLUMNS).writeStream.format("parquet").option("path", f"{root}/delivered")
     run_to_end(writer.outputMode("append"), f"{root}/checkpoint")
