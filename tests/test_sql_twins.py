@@ -17,6 +17,7 @@ MODULES = [
     "gridlens.plans.ingest",
     "gridlens.plans.quality",
     "gridlens.plans.forecasting",
+    "gridlens.plans.health",
     "gridlens.streaming.ingest",
     "gridlens.streaming.alerts",
     "gridlens.streaming.state_tables",
