@@ -70,11 +70,13 @@ def rolling_anomalies(
     window: int = BAND_WINDOW,
     min_rows: int = BAND_MIN_ROWS,
     rows_per_chunk: int = ROWS_PER_CHUNK,
+    meters_fit: bool = False,
 ) -> DataFrame:
     """Rows above mean + k x sample std of their meter's last ``window`` rows.
 
     ``cleaned`` carries id, meter_id, building_id, event_time and a double
     ``value``.  Windows with fewer than ``min_rows`` values never flag.
+    ``meters_fit`` tells that no meter exceeds one chunk (known after cleaning).
     """
 
     def measures(w: WindowSpec) -> dict[str, Column]:
@@ -84,7 +86,9 @@ def rolling_anomalies(
             "__c": F.count("value").over(w),
         }
 
-    banded = rolling(cleaned, ["meter_id"], ["event_time", "id"], window - 1, measures, micros("event_time"), rows_per_chunk)
+    banded = rolling(
+        cleaned, ["meter_id"], ["event_time", "id"], window - 1, measures, micros("event_time"), rows_per_chunk, meters_fit
+    )
     threshold = F.col("__m") + F.lit(k) * F.col("__sd")
     return (
         banded.filter(F.col("__c") >= min_rows)

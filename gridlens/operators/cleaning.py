@@ -60,15 +60,19 @@ def fill_gaps(
         first_copy = F.lag("event_time").over(w).isNull() | (F.lag("event_time").over(w) != F.col("event_time"))
         data = data.withColumn("__keep", first_copy).filter("__keep").drop("__keep")
 
+    # Both neighbours use running frames (unbounded preceding .. current row),
+    # which Spark evaluates incrementally; the next value is the running last
+    # value in reverse order.
     before = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
+    reverse = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in ORDER])
+    after = reverse.rowsBetween(Window.unboundedPreceding, 0)
     nn_pos = F.when(F.col("value").isNotNull(), F.col("__pos"))
     local = data.withColumn("__pos", F.row_number().over(w)).select(
         "*",
         F.last(F.col("value"), ignorenulls=True).over(before).alias("__pv"),
         F.last(nn_pos, ignorenulls=True).over(before).alias("__pp"),
-        F.first(F.col("value"), ignorenulls=True).over(after).alias("__nv"),
-        F.first(nn_pos, ignorenulls=True).over(after).alias("__np"),
+        F.last(F.col("value"), ignorenulls=True).over(after).alias("__nv"),
+        F.last(nn_pos, ignorenulls=True).over(after).alias("__np"),
     )
 
     if not chunked.split:
@@ -160,11 +164,16 @@ def interpolate_gaps(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK)
 CLEAN_COLUMNS = ["id", "building_id", "region_id", "meter_id", "value", "voltage", "current_val", "event_time"]
 
 
-def clean_readings(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Dedup, fill gaps, then drop three-sigma outliers per meter; value becomes double."""
+def clean_with_layout(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[DataFrame, bool]:
+    """The cleaned rows, and whether every meter fitted one partition (no meter was chunked)."""
     filled, clustered = fill_gaps(readings, dedup=True, rows_per_chunk=rows_per_chunk)
     filled = filled.withColumn("value", F.col("filled")).drop("filled")
-    return sigma_bounds(filled, "value", clustered_by=clustered).select(*CLEAN_COLUMNS)
+    return sigma_bounds(filled, "value", clustered_by=clustered).select(*CLEAN_COLUMNS), clustered is not None
+
+
+def clean_readings(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Dedup, fill gaps, then drop three-sigma outliers per meter; value becomes double."""
+    return clean_with_layout(readings, rows_per_chunk)[0]
 
 
 def stamp(df: DataFrame, processed_at: Column | None = None) -> DataFrame:

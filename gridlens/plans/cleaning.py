@@ -136,7 +136,8 @@ select * from a
 def rolling_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling-band anomalies on the cleaned readings."""
     r = CampusTables(spark, tables_dir).readings
-    return anomaly.rolling_anomalies(cleaning.clean_readings(r))
+    cleaned, meters_fit = cleaning.clean_with_layout(r)
+    return anomaly.rolling_anomalies(cleaned, meters_fit=meters_fit)
 
 
 SCHEDULED_CLEANING_SQL = f"""
@@ -177,9 +178,10 @@ def scheduled_cleaning(
     anomaly_path = sinks.warehouse_path(spark, ANOMALY_TABLE, output_root, tables_dir)
     runs_path = sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, output_root, tables_dir)
 
-    sinks.overwrite(cleaning.stamp(cleaning.clean_readings(raw)), clean_path)
+    clean_rows, meters_fit = cleaning.clean_with_layout(raw)
+    sinks.overwrite(cleaning.stamp(clean_rows), clean_path)
     cleaned = sinks.read_back(spark, clean_path).select(*cleaning.CLEAN_COLUMNS)
-    sinks.overwrite(anomaly.rolling_anomalies(cleaned), anomaly_path)
+    sinks.overwrite(anomaly.rolling_anomalies(cleaned, meters_fit=meters_fit), anomaly_path)
     anomalies = sinks.read_back(spark, anomaly_path)
 
     counts = one_row_join(
