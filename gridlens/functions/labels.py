@@ -131,3 +131,19 @@ def usage_ratio(building_type: Column | str, sub_type: str) -> Column:
         val = F.lit(ratios[idx]).cast("decimal(3,2)")
         expr = F.when(cond, val) if expr is None else expr.when(cond, val)
     return expr.otherwise(F.lit(DEFAULT_USAGE_RATIOS[idx]).cast("decimal(3,2)"))
+
+
+def grouped_digits(n: Column | str) -> Column:
+    """A count as text with thousands separators (for display only; keep the number for sums)."""
+    return F.format_number(_col(n).cast("double"), 0)
+
+
+def alert_message(building: Column | str, value: Column | str, threshold: Column | str, kind: Column | str) -> Column:
+    """Human-readable alert text with the threshold at two decimals."""
+    return F.format_string(
+        "%s alert at building %s: load %.2f above %.2f",
+        _col(kind),
+        _col(building),
+        _col(value).cast("double"),
+        _col(threshold).cast("double"),
+    )

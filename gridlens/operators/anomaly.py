@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from gridlens.operators.sequence import ROWS_PER_CHUNK, micros, rolling
+from gridlens.operators.sequence import micros, rolling
 
 SPIKE_WINDOW = 20
 SPIKE_MIN_ROWS = 5
@@ -21,7 +21,7 @@ def spike_window(
     order: list[str] | None = None,
     bucket_of: Column | None = None,
     size: int = SPIKE_WINDOW,
-    rows_per_chunk: int = ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Each non-null reading with its building's trailing window: ``__wsum``, ``__wn``.
 
@@ -51,7 +51,7 @@ def window_mean() -> Column:
     return (F.col("__wsum") / F.col("__wn").cast("decimal(20,0)")).cast("double")
 
 
-def spike_flags(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def spike_flags(readings: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Readings above twice the mean of their building's last 20 readings."""
     w = spike_window(readings, rows_per_chunk=rows_per_chunk)
     return w.filter(is_spike()).select(
@@ -69,7 +69,7 @@ def rolling_anomalies(
     k: float = BAND_K,
     window: int = BAND_WINDOW,
     min_rows: int = BAND_MIN_ROWS,
-    rows_per_chunk: int = ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
     meters_fit: bool = False,
 ) -> DataFrame:
     """Rows above mean + k x sample std of their meter's last ``window`` rows.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import stats_join
-from gridlens.operators.sequence import ROWS_PER_CHUNK, add_chunks, largest_key, micros
+from gridlens.operators.sequence import add_chunks, chunk_rows, largest_key, micros
 
 ORDER = ["event_time", "id"]
 SIGMA_N = 3
@@ -42,7 +42,7 @@ def _mean_over(value: Column, w) -> Column:
 
 
 def fill_gaps(
-    readings: DataFrame, dedup: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
+    readings: DataFrame, dedup: bool = False, rows_per_chunk: int | None = None
 ) -> tuple[DataFrame, list[str] | None]:
     """Per-meter positional interpolation of null values; adds double ``filled``.
 
@@ -149,14 +149,14 @@ def sigma_bounds(df: DataFrame, value: str, n: int = SIGMA_N, clustered_by: list
     return stats_df.filter(sd.isNotNull() & keep).drop("__m", "__sd")
 
 
-def sigma_filter(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def sigma_filter(readings: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Drop readings outside three standard deviations of their meter's mean."""
     rows = readings.filter(F.col("meter_id").isNotNull())
-    clustered = ["meter_id"] if largest_key(rows, ["meter_id"]) <= rows_per_chunk else None
+    clustered = ["meter_id"] if largest_key(rows, ["meter_id"]) <= chunk_rows(rows, rows_per_chunk) else None
     return sigma_bounds(rows, "value", clustered_by=clustered)
 
 
-def interpolate_gaps(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def interpolate_gaps(readings: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     filled, _ = fill_gaps(readings, dedup=False, rows_per_chunk=rows_per_chunk)
     return filled.select("id", "building_id", "meter_id", "event_time", F.col("filled").alias("value"))
 
@@ -164,14 +164,14 @@ def interpolate_gaps(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK)
 CLEAN_COLUMNS = ["id", "building_id", "region_id", "meter_id", "value", "voltage", "current_val", "event_time"]
 
 
-def clean_with_layout(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[DataFrame, bool]:
+def clean_with_layout(readings: DataFrame, rows_per_chunk: int | None = None) -> tuple[DataFrame, bool]:
     """The cleaned rows, and whether every meter fitted one partition (no meter was chunked)."""
     filled, clustered = fill_gaps(readings, dedup=True, rows_per_chunk=rows_per_chunk)
     filled = filled.withColumn("value", F.col("filled")).drop("filled")
     return sigma_bounds(filled, "value", clustered_by=clustered).select(*CLEAN_COLUMNS), clustered is not None
 
 
-def clean_readings(readings: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def clean_readings(readings: DataFrame, rows_per_chunk: int | None = None) -> DataFrame:
     """Dedup, fill gaps, then drop three-sigma outliers per meter; value becomes double."""
     return clean_with_layout(readings, rows_per_chunk)[0]
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.catalog import CampusTables
+from gridlens.functions import labels
 from gridlens.operators import alerts
 from gridlens.operators.anomaly import SPIKE_FACTOR, SPIKE_MIN_ROWS, SPIKE_WINDOW
 from gridlens.plans.alerting import STREAM_ALERTS_SQL
@@ -131,11 +132,17 @@ def alert_stream(readings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def stored_alerts(batch: DataFrame) -> DataFrame:
+    """New alerts as stored: open, with a message text."""
+    message = labels.alert_message("building_id", "alert_value", "threshold", "kind")
+    return batch.withColumn("status", F.lit("open")).withColumn("message", message)
+
+
 def start_alert_engine(readings: DataFrame, rules: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Start the engine: new alerts are appended to ``out_path`` with status open."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("status", F.lit("open")), out_path, batch_id)
+        write_batch(stored_alerts(batch), out_path, batch_id)
 
     return start(alert_stream(readings, rules).writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -152,7 +159,7 @@ def stream_alerts(
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("status", F.lit("open")), f"{root}/alerts", batch_id)
+        write_batch(stored_alerts(batch), f"{root}/alerts", batch_id)
 
     run_to_end(alert_stream(readings, rules).writeStream.foreachBatch(write), f"{root}/checkpoint")
     return sinks.read_back(spark, f"{root}/alerts").select(*[f.name for f in ALERT_SCHEMA.fields])
