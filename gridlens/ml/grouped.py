@@ -65,35 +65,37 @@ def _grow(cells: np.ndarray, n: np.ndarray, s: np.ndarray, q: np.ndarray, idx: n
     Rows with equal features can never be separated, so the tree works on
     the distinct feature vectors ("cells") with their row count ``n``, value
     sum ``s`` and sum of squares ``q`` (bootstrap weights included).  Split
-    search and leaf sizes are exactly those of the row-level tree.
+    search and leaf sizes are exactly those of the row-level tree; all
+    features are searched at once on a cells-by-features matrix.
     """
     node = len(nodes)
-    total_n, total_s, total_q = n[idx].sum(), s[idx].sum(), q[idx].sum()
+    nn, ss, qq = n[idx], s[idx], q[idx]
+    total_n, total_s, total_q = nn.sum(), ss.sum(), qq.sum()
     nodes.append([-1, 0.0, -1, -1, float(total_s / total_n)])
-    if total_n < 2 * min_leaf:
+    if total_n < 2 * min_leaf or len(idx) < 2:
         return node
     parent_sse = float(total_q - total_s**2 / total_n)
-    best = None
-    for f in range(cells.shape[1]):
-        order = idx[np.argsort(cells[idx, f], kind="stable")]
-        xs = cells[order, f]
-        cn, cs, cq = np.cumsum(n[order]), np.cumsum(s[order]), np.cumsum(q[order])
-        cut = np.nonzero((xs[:-1] < xs[1:]) & (cn[:-1] >= min_leaf) & (total_n - cn[:-1] >= min_leaf))[0]
-        if not len(cut):
-            continue
-        ln, ls, lq = cn[cut], cs[cut], cq[cut]
-        rn, rs, rq = total_n - ln, total_s - ls, total_q - lq
-        sse = (lq - ls**2 / ln) + (rq - rs**2 / rn)
-        k = int(np.argmin(sse))
-        if best is None or sse[k] < best[0]:
-            best = (float(sse[k]), f, (xs[cut[k]] + xs[cut[k] + 1]) / 2.0, order[: cut[k] + 1], order[cut[k] + 1:])
-    if best is None or best[0] >= parent_sse - 1e-9 * max(1.0, abs(parent_sse)):
+    sub = cells[idx]
+    order = np.argsort(sub, axis=0, kind="stable")
+    xs = np.take_along_axis(sub, order, axis=0)
+    cn, cs, cq = np.cumsum(nn[order], axis=0), np.cumsum(ss[order], axis=0), np.cumsum(qq[order], axis=0)
+    ln, ls, lq = cn[:-1], cs[:-1], cq[:-1]
+    rn = total_n - ln
+    valid = (xs[:-1] < xs[1:]) & (ln >= min_leaf) & (rn >= min_leaf)
+    if not valid.any():
         return node
-    sse, f, threshold, left, right = best
-    gains[f] += parent_sse - sse
-    nodes[node][0], nodes[node][1] = f, float(threshold)
-    nodes[node][2] = _grow(cells, n, s, q, left, min_leaf, nodes, gains)
-    nodes[node][3] = _grow(cells, n, s, q, right, min_leaf, nodes, gains)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sse = (lq - ls**2 / ln) + ((total_q - lq) - (total_s - ls) ** 2 / rn)
+    sse = np.where(valid, sse, np.inf)
+    pos, f = np.unravel_index(int(np.argmin(sse)), sse.shape)
+    best = float(sse[pos, f])
+    if best >= parent_sse - 1e-9 * max(1.0, abs(parent_sse)):
+        return node
+    gains[f] += parent_sse - best
+    nodes[node][0], nodes[node][1] = int(f), float((xs[pos, f] + xs[pos + 1, f]) / 2.0)
+    column = order[:, f]
+    nodes[node][2] = _grow(cells, n, s, q, idx[column[: pos + 1]], min_leaf, nodes, gains)
+    nodes[node][3] = _grow(cells, n, s, q, idx[column[pos + 1:]], min_leaf, nodes, gains)
     return node
 
 

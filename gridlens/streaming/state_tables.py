@@ -64,7 +64,8 @@ def _write_hourly(batch: DataFrame, batch_id: int, path: str) -> None:
         F.col("reading_count").cast("bigint"),
         F.to_date("hour_start").alias("hour_date"),
     )
-    write_batch(rows, path, batch_id, ["hour_date"])
+    # A micro-batch changes a bounded number of keys per day: one file per day.
+    write_batch(rows.repartition("hour_date"), path, batch_id, ["hour_date"])
 
 
 def stream_hourly(
