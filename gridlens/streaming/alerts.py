@@ -31,7 +31,7 @@ from gridlens.catalog import CampusTables
 from gridlens.functions import labels
 from gridlens.operators import alerts
 from gridlens.operators.anomaly import SPIKE_FACTOR, SPIKE_MIN_ROWS, SPIKE_WINDOW
-from gridlens.plans.alerting import STREAM_ALERTS_SQL
+from gridlens.plans import alerting as alerting_plans
 from gridlens.sources import sinks
 from gridlens.streaming.common import job_root, run_to_end, start, table_stream, write_batch
 
@@ -163,3 +163,7 @@ def stream_alerts(
 
     run_to_end(alert_stream(readings, rules).writeStream.foreachBatch(write), f"{root}/checkpoint")
     return sinks.read_back(spark, f"{root}/alerts").select(*[f.name for f in ALERT_SCHEMA.fields])
+
+
+# What the engine must have raised once every stored reading has streamed through.
+STREAM_ALERTS_SQL = alerting_plans.STREAM_ALERTS_SQL
