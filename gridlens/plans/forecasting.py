@@ -208,7 +208,7 @@ def forecast_all_buildings(spark: SparkSession, tables_dir: str, as_of=None, roo
     )
     source = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
     path = sinks.warehouse_path(spark, f"{FORECAST_ROOT}/all/source={source}/as_of={re.sub(r'[^0-9]', '', as_of)}", root)
-    fitted.write.mode("overwrite").partitionBy("building_id").parquet(path)
+    fitted.hint("rebalance", "building_id").write.mode("overwrite").partitionBy("building_id").parquet(path)
     stored = sinks.read_back(spark, path)
     return stored.filter(F.col("kind") == "forecast").select(
         "building_id", "step", "label", "predicted_ridge", "predicted_forest"

@@ -35,10 +35,17 @@ def warehouse_path(spark: SparkSession, name: str, root: str | None = None, sour
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str]) -> None:
-    """Overwrite only the partitions of ``partition_cols`` present in ``df``."""
+    """Overwrite only the partitions of ``partition_cols`` present in ``df``.
+
+    The rows are rebalanced by the partition columns first: adaptive execution
+    clusters each partition value into few tasks (merging small pieces and
+    splitting large ones), so a write produces a few files per partition
+    rather than one per task and partition.
+    """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)

@@ -36,13 +36,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, buildings: DataFrame, out_root
     """Validate one micro-batch and write its readings, usage rows and rejects."""
     validated = msg.validate_messages(batch, buildings).persist()
     try:
-        # One micro-batch holds a bounded number of rows per event date, so
-        # clustering the batch by date writes one file per date, not per task.
-        good = msg.accepted(validated).withColumn("event_date", F.to_date("event_time")).repartition("event_date")
+        good = msg.accepted(validated).withColumn("event_date", F.to_date("event_time"))
         write_batch(good, f"{out_root}/readings", batch_id, ["event_date"])
         usage = breakdown.explode_usage(good, buildings, ["kafka_partition", "kafka_offset"])
         write_batch(usage.withColumn("event_date", F.to_date("event_time")), f"{out_root}/usage", batch_id, ["event_date"])
-        write_batch(msg.rejected(validated).coalesce(1), f"{out_root}/rejected", batch_id)
+        write_batch(msg.rejected(validated), f"{out_root}/rejected", batch_id)
     finally:
         validated.unpersist()
 
