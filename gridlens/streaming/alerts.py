@@ -1,16 +1,24 @@
-"""The real-time alert engine: per-building window state kept in the checkpoint.
-
-Readings arrive in id order.  Each building keeps the values of its last 19
-readings as state (integer cents, so sums are exact); a new reading enters
-the window, then alerts by threshold (value above a non-zero rule maximum)
-or else by spike (window of at least 5, positive mean, value above twice the
-mean).  Only buildings with an active rule alert; every reading still enters
-its window.  Rules are read once when the query starts.
-
-The state function is vectorised per building and micro-batch (cumulative
-sums over state + batch values), so Python work is one numpy pass per group.
-A building's readings of one micro-batch are processed by one task; the
-trigger size bounds that work.
+"""The real-time alert engine over the reading stream.
+
+Readings arrive in id order.  Each building's 20-reading window follows
+arrival; a reading enters its window, then alerts by threshold (value above a
+non-zero rule maximum) or else by spike (window of at least 5, positive mean,
+value above twice the mean).  Only buildings with an active rule alert; every
+reading still enters its window.  Rules are read once when the query starts.
+
+Two engines give the same alerts:
+
+* ``start_alert_engine`` (used by ``stream_alerts``): every micro-batch is
+  windowed together with the last 19 readings of each building carried over
+  from the previous batch, using the same chunked rolling window as the batch
+  job, so a building with a third of the traffic is still split over many
+  tasks and no Python runs on the data path.  The carried rows are a small
+  state table written per batch id, so a replayed batch reads the state it
+  read the first time and replaces its own output.
+* ``keyed_alert_stream``: per-building state in the streaming checkpoint via
+  ``applyInPandasWithState`` (integer cents, vectorised per group), for
+  record-at-a-time deployments; one building's readings of a micro-batch go
+  to one task, so the trigger size bounds that work.
 """
 
 from __future__ import annotations
@@ -22,7 +30,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -30,10 +38,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from gridlens.catalog import CampusTables
 from gridlens.functions import labels
 from gridlens.operators import alerts
-from gridlens.operators.anomaly import SPIKE_FACTOR, SPIKE_MIN_ROWS, SPIKE_WINDOW
+from gridlens.operators.anomaly import SPIKE_FACTOR, SPIKE_MIN_ROWS, SPIKE_WINDOW, spike_window
 from gridlens.plans import alerting as alerting_plans
 from gridlens.sources import sinks
-from gridlens.streaming.common import job_root, run_to_end, start, table_stream, write_batch
+from gridlens.streaming.common import await_end, job_root, start, table_stream, write_batch
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -106,7 +114,7 @@ def window_alerts(
     )
 
 
-def alert_stream(readings: DataFrame, rules: DataFrame) -> DataFrame:
+def keyed_alert_stream(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Readings stream -> alert stream (append), keyed state per building."""
     active = F.broadcast(
         alerts.effective_rules(rules).select(
@@ -138,13 +146,64 @@ def stored_alerts(batch: DataFrame) -> DataFrame:
     return batch.withColumn("status", F.lit("open")).withColumn("message", message)
 
 
-def start_alert_engine(readings: DataFrame, rules: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the engine: new alerts are appended to ``out_path`` with status open."""
+CARRY = SPIKE_WINDOW - 1
+CARRY_COLUMNS = ["id", "building_id", "meter_id", "value", "event_time", "arrival_batch"]
+
+
+def _carried_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """The carried rows written by the latest batch before ``batch_id``, if any."""
+    if not sinks.exists(spark, state_path):
+        return None
+    versions = sinks.read_back(spark, state_path).filter(F.col("batch_id") < batch_id)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return None
+    return versions.filter(F.col("batch_id") == latest).select(*CARRY_COLUMNS)
+
+
+def alert_batch(batch: DataFrame, batch_id: int, rules: DataFrame, root: str) -> None:
+    """Process one micro-batch: window it with the carried rows, write alerts and the new carry."""
+    spark = batch.sparkSession
+    state_path = f"{root}/window_state"
+    batch = batch.persist()
+    fresh = batch.filter(F.col("value").isNotNull()).select(
+        "id", "building_id", "meter_id", "value", "event_time", F.lit(int(batch_id)).cast("long").alias("arrival_batch")
+    )
+    carried = _carried_state(spark, state_path, batch_id)
+    rows = fresh.withColumn("__new", F.lit(True))
+    if carried is not None:
+        rows = rows.unionByName(carried.withColumn("__new", F.lit(False)))
+    windowed = spike_window(rows, order=["arrival_batch", "id"], bucket_of=F.col("id"))
+    raised = alerts.classify(windowed.filter(F.col("__new")), rules)
+    write_batch(stored_alerts(raised), f"{root}/alerts", batch_id)
+    # Last 19 readings per building; the row_number limit is applied per task
+    # before the shuffle, so the hot building sends 19 rows per task, not all.
+    latest = Window.partitionBy("building_id").orderBy(F.desc("arrival_batch"), F.desc("id"))
+    carry = rows.withColumn("__rn", F.row_number().over(latest)).filter(F.col("__rn") <= CARRY)
+    write_batch(carry.select(*CARRY_COLUMNS), state_path, batch_id)
+    batch.unpersist()
+
+
+def start_alert_engine(readings: DataFrame, rules: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Start the engine; alerts go to ``<root>/alerts`` (status open, with a message)."""
+    writer = readings.writeStream.foreachBatch(lambda df, bid: alert_batch(df, bid, rules, root))
+    return start(writer, checkpoint, trigger)
+
+
+def start_keyed_alert_engine(readings: DataFrame, rules: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Start the keyed-state engine; new alerts are appended to ``out_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(stored_alerts(batch), out_path, batch_id)
 
-    return start(alert_stream(readings, rules).writeStream.foreachBatch(write), checkpoint, trigger)
+    return start(keyed_alert_stream(readings, rules).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def _rules_snapshot(spark: SparkSession, tables: CampusTables, root: str) -> DataFrame:
+    """Rules are read once per start: a snapshot written beside the job's state."""
+    snapshot = f"{root}/rules"
+    sinks.overwrite(tables.rules, snapshot)
+    return sinks.read_back(spark, snapshot)
 
 
 def stream_alerts(
@@ -153,16 +212,24 @@ def stream_alerts(
     """Run the engine over the stored readings as a stream; return every alert it raised."""
     tables = CampusTables(spark, tables_dir)
     root = job_root(spark, "alert-engine", tables_dir, state_root)
-    snapshot = f"{root}/rules"
-    sinks.overwrite(tables.rules, snapshot)
-    rules = sinks.read_back(spark, snapshot)
+    rules = _rules_snapshot(spark, tables, root)
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
+    query = start_alert_engine(readings, rules, root, f"{root}/checkpoint")
+    await_end(query)
+    return sinks.read_back(spark, f"{root}/alerts", ALERT_SCHEMA).select(*[f.name for f in ALERT_SCHEMA.fields])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(stored_alerts(batch), f"{root}/alerts", batch_id)
 
-    run_to_end(alert_stream(readings, rules).writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return sinks.read_back(spark, f"{root}/alerts").select(*[f.name for f in ALERT_SCHEMA.fields])
+def stream_alerts_keyed(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
+) -> DataFrame:
+    """The keyed-state engine over the stored readings as a stream; every alert it raised."""
+    tables = CampusTables(spark, tables_dir)
+    root = job_root(spark, "alert-engine-keyed", tables_dir, state_root)
+    rules = _rules_snapshot(spark, tables, root)
+    readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
+    query = start_keyed_alert_engine(readings, rules, f"{root}/alerts", f"{root}/checkpoint")
+    await_end(query)
+    return sinks.read_back(spark, f"{root}/alerts", ALERT_SCHEMA).select(*[f.name for f in ALERT_SCHEMA.fields])
 
 
 # What the engine must have raised once every stored reading has streamed through.

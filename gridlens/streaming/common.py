@@ -68,14 +68,18 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
-    """Run a query until its trigger is exhausted (availableNow) and surface failures."""
-    query = start(writer, checkpoint, trigger)
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a query whose trigger ends (availableNow) and surface its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> None:
+    """Run a query until its trigger is exhausted (availableNow) and surface failures."""
+    await_end(start(writer, checkpoint, trigger))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch so that a replay of the same batch id replaces it."""
     cols = [*(partition_cols or []), "batch_id"]

@@ -59,9 +59,10 @@ def _first_then_rest(spark, staged, job, table, order, **kwargs):
     return target, job(spark, target, **kwargs)
 
 
-def test_alert_engine_across_batches_and_restart(spark, staged):
+@pytest.mark.parametrize("engine", [stream_alerts.stream_alerts, stream_alerts.stream_alerts_keyed], ids=["batched", "keyed"])
+def test_alert_engine_across_batches_and_restart(spark, staged, engine):
     def job(s, d):
-        return stream_alerts.stream_alerts(s, d, max_files_per_trigger=1)
+        return engine(s, d, max_files_per_trigger=1)
 
     target, df = _first_then_rest(spark, staged, job, "energy_readings", "id")
     assert_matches_sql(df, duck_for(target), alerting.STREAM_ALERTS_SQL)
@@ -101,3 +102,17 @@ def test_alert_feed_resumes_without_repeats(spark, staged):
     ids = [r["alert_id"] for r in df.collect()]
     assert len(ids) == len(set(ids)) and first < len(ids)
     assert_matches_sql(df, duck_for(target), state_tables.ALERT_FEED_SQL.replace("alert_id > 0", "alert_id > 5"))
+
+
+def test_batched_alert_engine_with_chunked_windows(spark, staged):
+    from gridlens.operators.sequence import CHUNK_OPTION
+
+    def job(s, d):
+        return stream_alerts.stream_alerts(s, d, max_files_per_trigger=1)
+
+    spark.conf.set(CHUNK_OPTION, "50")
+    try:
+        target, df = _first_then_rest(spark, staged, job, "energy_readings", "id")
+        assert_matches_sql(df, duck_for(target), alerting.STREAM_ALERTS_SQL)
+    finally:
+        spark.conf.unset(CHUNK_OPTION)
