@@ -114,13 +114,22 @@ def ts_lit(value: str | dt.datetime) -> Column:
     return F.lit(as_of_text(value)).cast("timestamp")
 
 
+DATE_PARTITION = "event_date"
+
+
 def data_clock(readings: DataFrame) -> str:
     """Default reporting instant: the midnight that ends the last day with readings.
 
     Reports over stored history use it when no ``as_of`` is given, so that a
-    replayed table gives the same answer whenever it is run.  It costs one
-    aggregate over the ``event_time`` column.
+    replayed table gives the same answer whenever it is run.  When the table
+    is partitioned by ``event_date`` (as the ingest writes it), only the
+    newest date partition is scanned; otherwise it is one aggregate over the
+    ``event_time`` column.
     """
+    if DATE_PARTITION in readings.columns:
+        last_day = readings.agg(F.max(DATE_PARTITION)).first()[0]
+        if last_day is not None:
+            readings = readings.filter(F.col(DATE_PARTITION) == F.lit(last_day))
     row = readings.agg(
         F.date_format(F.date_trunc("day", F.max("event_time")) + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd HH:mm:ss")
     ).first()
@@ -130,4 +139,8 @@ def data_clock(readings: DataFrame) -> str:
 
 
 def resolve_as_of(tables: CampusTables, as_of: AsOf) -> str:
-    return as_of_text(as_of) if as_of is not None else data_clock(tables.readings.select("event_time"))
+    if as_of is not None:
+        return as_of_text(as_of)
+    readings = tables.readings
+    cols = ["event_time"] + ([DATE_PARTITION] if DATE_PARTITION in readings.columns else [])
+    return data_clock(readings.select(*cols))

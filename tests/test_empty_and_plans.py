@@ -7,7 +7,9 @@ import io
 from contextlib import redirect_stdout
 from decimal import Decimal
 
-from gridlens.catalog import CampusTables
+from pyspark.sql import functions as F
+
+from gridlens.catalog import CampusTables, resolve_as_of
 from gridlens.operators import quality, rollups
 from gridlens.plans import dashboard
 
@@ -78,3 +80,12 @@ def test_trailing_filter_and_columns_reach_the_scan(spark, tables_dir):
     readings = CampusTables(spark, tables_dir).readings
     totals = _plan(rollups.building_totals(readings, CampusTables(spark, tables_dir).buildings, "2025-05-01 00:00:00"))
     assert "BroadcastHashJoin" in totals or "BroadcastExchange" in totals
+
+
+def test_clock_of_date_partitioned_readings(spark, tmp_path):
+    rows = [(1, "B1", 5, dt.datetime(2025, 4, 1, 23, 59)), (2, "B1", 6, dt.datetime(2025, 4, 3, 7, 0))]
+    df = frame(spark, rows).withColumn("event_date", F.to_date("event_time"))
+    df.write.partitionBy("event_date").parquet(str(tmp_path / "energy_readings.parquet"))
+    tables = CampusTables(spark, str(tmp_path))
+    assert resolve_as_of(tables, None) == "2025-04-04 00:00:00"
+    assert resolve_as_of(CampusTables(spark, str(tmp_path)), "2025-04-02") == "2025-04-02 00:00:00"
