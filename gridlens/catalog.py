@@ -35,11 +35,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class CampusTables:
-    """Lazy handles on the campus tables below one folder."""
+    """Lazy handles on the campus tables below one folder.
+
+    Opening the tables pins the session time zone to UTC: hour buckets,
+    dates and clock labels of every job are UTC wall-clock values.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
