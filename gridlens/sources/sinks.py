@@ -34,18 +34,19 @@ def warehouse_path(spark: SparkSession, name: str, root: str | None = None, sour
     return f"{base}/{name}"
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str], rebalance: bool = True) -> None:
     """Overwrite only the partitions of ``partition_cols`` present in ``df``.
 
-    The rows are rebalanced by the partition columns first: adaptive execution
-    clusters each partition value into few tasks (merging small pieces and
-    splitting large ones), so a write produces a few files per partition
-    rather than one per task and partition.
+    With ``rebalance`` the rows are first rebalanced by the partition columns:
+    adaptive execution clusters each partition value into few tasks (merging
+    small pieces and splitting large ones), so a write that spans many
+    partitions produces a few files per partition rather than one per task and
+    partition.  Writes that touch only a few partitions skip that shuffle.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    source = df.hint("rebalance", *cols) if rebalance else df
     (
-        df.hint("rebalance", *cols)
-        .write.mode("overwrite")
+        source.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)

@@ -81,6 +81,10 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
-    """Write one micro-batch so that a replay of the same batch id replaces it."""
+    """Write one micro-batch so that a replay of the same batch id replaces it.
+
+    A micro-batch spans few dates, so it is written without a rebalancing
+    shuffle.
+    """
     cols = [*(partition_cols or []), "batch_id"]
-    sinks.replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, cols)
+    sinks.replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, cols, rebalance=False)
