@@ -171,3 +171,20 @@ def test_mean_rounds_half_away_from_zero(spark):
     df = readings(spark, [(1, "B1", "M1", 1.00, 0), (2, "B1", "M1", 1.01, 1)])
     row = rollups.hourly_trend(df, "2025-04-01 12:00:00").collect()[0]
     assert row["avg_value"] == 1.01 and row["hour_bucket"] == "2025-04-01 00:00"
+
+
+def test_wide_heatmap_round_trips_the_long_form(spark, tables_dir):
+    from gridlens.catalog import CampusTables
+
+    readings = CampusTables(spark, tables_dir).readings
+    as_of = "2025-05-01 00:00:00"
+    long = {(r["region_id"], r["building_id"]): r["avg_value"] for r in rollups.region_heatmap(readings, as_of).collect()}
+    wide = rollups.region_heatmap_wide(readings, as_of)
+    buildings = [c for c in wide.columns if c != "region_id"]
+    assert sorted(buildings) == sorted({b for _, b in long})
+    cells = {}
+    for row in wide.collect():
+        for b in buildings:
+            if row[b] is not None:
+                cells[(row["region_id"], b)] = row[b]
+    assert cells == long

@@ -89,3 +89,20 @@ def test_grouped_forest_stays_in_training_range():
     pred = grouped.forest_predict(forest, x)
     assert y.min() <= pred.min() and pred.max() <= y.max()
     assert importance.argmax() in (0, 1, 2) and abs(importance.sum() - 1) < 1e-9
+
+
+def test_metrics_and_ridge_forecast_by_brute_force(run, spark):
+    training = run.training().toPandas()
+    train, test = training[training["part"] == "train"], training[training["part"] == "test"]
+    coef = grouped.ridge_fit(train[features.FEATURES].to_numpy(float), train["value"].to_numpy(float), models.RIDGE_ALPHA)
+    pred = grouped.ridge_predict(coef, test[features.FEATURES].to_numpy(float))
+    y = test["value"].to_numpy(float)
+    mae = np.mean(np.abs(pred - y))
+    r2 = 1 - np.sum((pred - y) ** 2) / np.sum((y - y.mean()) ** 2)
+    row = {r["model"]: r for r in run.metrics().collect()}["ridge"]
+    assert abs(row["mae"] - round(mae, 2)) <= 0.011 and abs(row["r2"] - round(r2, 4)) <= 0.00011
+    assert row["test_rows"] == len(test) and row["train_rows"] == len(train)
+    horizon = features.horizon(spark, run.as_of).toPandas()
+    expected = np.maximum(grouped.ridge_predict(coef, horizon[features.FEATURES].to_numpy(float)), 0)
+    got = [r["predicted_ridge"] for r in run.forecast().collect()]
+    assert np.allclose(got, np.round(expected, 2), atol=0.011)
