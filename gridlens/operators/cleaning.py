@@ -4,9 +4,10 @@ All three work per meter.  Gap filling is positional (by row order, not by
 time) and can reach arbitrarily far back or ahead for the nearest value, so
 it runs per chunk of a meter's rows (see ``sequence.add_chunks``) and patches
 chunk borders from a small per-chunk summary: the last and first non-null
-value of every chunk and the chunk's row count.  Dedup runs inside the same
-chunks (copies share meter and time, hence the chunk), so the whole cleaning
-needs one shuffle of the readings plus small aggregates.
+value of every chunk and the chunk's row count.  Dedup is an aggregate with
+map-side combining, so a hot group of copies cannot pile up in one task; the
+cleaning then needs one more shuffle of the kept rows for the windows, plus
+small aggregates.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ SIGMA_N = 3
 def dedup_first(readings: DataFrame) -> DataFrame:
     """Drop rows with null meter_id; among equal (meter_id, event_time) keep the smallest id.
 
-    Partitioned by (meter_id, event_time), so a busy meter spreads over all
-    tasks; only true copies meet in one window partition.
+    An aggregate rather than a window: ``min_by`` over the whole row is
+    combined map-side, so even a group of copies holding a large share of
+    the table leaves each task as a single row.
     """
-    w = Window.partitionBy("meter_id", "event_time").orderBy("id")
+    cols = readings.columns
+    first = F.min_by(F.struct(*cols), "id").alias("__first")
     return (
         readings.filter(F.col("meter_id").isNotNull())
-        .withColumn("__rn", F.row_number().over(w))
-        .filter(F.col("__rn") == 1)
-        .drop("__rn")
+        .groupBy("meter_id", "event_time")
+        .agg(first)
+        .select(*[F.col(f"__first.{c}").alias(c) for c in cols])
     )
 
 
@@ -47,18 +50,15 @@ def fill_gaps(
     """Per-meter positional interpolation of null values; adds double ``filled``.
 
     Rows with null meter_id are dropped.  With ``dedup`` the first-copy rule
-    of ``dedup_first`` is applied first, inside the same partitions.  Returns
+    of ``dedup_first`` is applied first.  Returns
     the rows and, when every meter fitted one partition, the window partition
     columns the rows are already clustered by (else None).
     """
-    rows = readings.filter(F.col("meter_id").isNotNull())
+    rows = dedup_first(readings) if dedup else readings.filter(F.col("meter_id").isNotNull())
     chunked = add_chunks(rows, ["meter_id"], micros("event_time"), rows_per_chunk)
     part = chunked.part
     w = Window.partitionBy(*part).orderBy(*ORDER)
     data = chunked.df
-    if dedup:
-        first_copy = F.lag("event_time").over(w).isNull() | (F.lag("event_time").over(w) != F.col("event_time"))
-        data = data.withColumn("__keep", first_copy).filter("__keep").drop("__keep")
 
     # Both neighbours use running frames (unbounded preceding .. current row),
     # which Spark evaluates incrementally; the next value is the running last

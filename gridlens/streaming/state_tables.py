@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.catalog import CampusTables, ts_lit
 from gridlens.functions import labels
 from gridlens.functions.numeric import exact_mean
 from gridlens.functions.timefmt import hour_start
+from gridlens.operators.cleaning import dedup_first
 from gridlens.operators.rollups import latest_hour_means
 from gridlens.plans.sqlparts import exact_mean as exact_mean_sql
 from gridlens.sources import sinks
@@ -97,9 +98,7 @@ DEDUP_COLUMNS = [
 
 def _dedup_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     spark = batch.sparkSession
-    w = Window.partitionBy("meter_id", "event_time").orderBy("id")
-    firsts = batch.filter(F.col("meter_id").isNotNull()).withColumn("__rn", F.row_number().over(w))
-    firsts = firsts.filter(F.col("__rn") == 1).drop("__rn")
+    firsts = dedup_first(batch)
     if sinks.exists(spark, path):
         first_day = batch.agg(F.date_format(F.min("event_time"), "yyyy-MM-dd")).first()[0]
         kept = sinks.read_back(spark, path).filter(F.col("batch_id") < batch_id)

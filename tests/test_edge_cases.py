@@ -188,3 +188,19 @@ def test_wide_heatmap_round_trips_the_long_form(spark, tables_dir):
             if row[b] is not None:
                 cells[(row["region_id"], b)] = row[b]
     assert cells == long
+
+
+def test_dedup_of_a_hot_copy_group_combines_before_the_shuffle(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    copies = [(1000 + i, "B1", "M1", 5, 0) for i in range(3000)] + [(7, "B1", "M1", 6, 0), (8, "B1", "M1", 1, 1)]
+    df = readings(spark, copies).repartition(8)
+    kept = cleaning.dedup_first(df)
+    assert sorted((r["id"], r["value"]) for r in kept.collect()) == [(7, Decimal("6.00")), (8, Decimal("1.00"))]
+    out = io.StringIO()
+    with redirect_stdout(out):
+        kept.explain()
+    plan = out.getvalue()
+    exchange = plan.index("Exchange hashpartitioning(meter_id")
+    assert "partial_min_by" in plan[exchange:]
