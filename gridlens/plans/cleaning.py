@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from gridlens.operators.joins import one_row_join
 from gridlens.plans.sqlparts import since
 from gridlens.sources import sinks
 
-CLEAN_TABLE = "energy_readings_clean"
-ANOMALY_TABLE = "energy_anomalies"
+# Derived tables: cleaned readings per run, and per cleaning window.
+CLEAN_TABLE = "clean_reading_runs"
+WINDOW_CLEAN_TABLE = "clean_reading_windows"
+ANOMALY_TABLE = "anomaly_windows"
 QUALITY_RUNS_TABLE = "quality_log_runs"
 
 DEDUP_READINGS_SQL = """
@@ -104,13 +108,17 @@ select * from c
 def clean_readings(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The cleaning job over the whole reading table; writes the cleaned table.
 
-    Each run stamps its rows with ``cleaned_at`` in the stored table; the
-    returned rows leave the stamp out.
+    Each run appends its rows as a partition of its own (``run_at``) stamped
+    with ``cleaned_at``, its processing time; the returned rows are this run's,
+    without the stamp.
     """
     r = CampusTables(spark, tables_dir).readings
     path = output_path or sinks.warehouse_path(spark, CLEAN_TABLE, source=tables_dir)
-    sinks.overwrite(cleaning.stamp(cleaning.clean_readings(r)), path)
-    return sinks.read_back(spark, path).select(*cleaning.CLEAN_COLUMNS)
+    run_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    stamped = cleaning.stamp(cleaning.clean_readings(r), F.lit(run_at).cast("timestamp"))
+    sinks.append_partitioned(stamped.withColumn("run_at", F.lit(run_at)), path, "run_at")
+    stored = sinks.read_back(spark, path).filter(F.col("run_at") == F.lit(run_at))
+    return stored.select(*cleaning.CLEAN_COLUMNS)
 
 
 def _anomaly_sql(cleaned: str) -> str:
@@ -166,7 +174,8 @@ def scheduled_cleaning(
     """One periodic cleaning run over the recent readings.
 
     Cleans the window, detects rolling anomalies on the cleaned rows, writes
-    both (replacing the previous run's output), appends one summary row to the
+    both as the partition of this window's end (a re-run of the same window
+    replaces only its own partition), appends one summary row to the
     quality-log table and returns that row (no row when the window is empty).
     An external scheduler runs it every ten minutes.
     """
@@ -174,15 +183,19 @@ def scheduled_cleaning(
     as_of = resolve_as_of(tables, as_of)
     raw = tables.readings.filter(F.col("event_time") >= since_lit(as_of, hours=hours))
 
-    clean_path = sinks.warehouse_path(spark, CLEAN_TABLE + "_recent", output_root, tables_dir)
+    clean_path = sinks.warehouse_path(spark, WINDOW_CLEAN_TABLE, output_root, tables_dir)
     anomaly_path = sinks.warehouse_path(spark, ANOMALY_TABLE, output_root, tables_dir)
     runs_path = sinks.warehouse_path(spark, QUALITY_RUNS_TABLE, output_root, tables_dir)
 
     clean_rows, meters_fit = cleaning.clean_with_layout(raw)
-    sinks.overwrite(cleaning.stamp(clean_rows), clean_path)
-    cleaned = sinks.read_back(spark, clean_path).select(*cleaning.CLEAN_COLUMNS)
-    sinks.overwrite(anomaly.rolling_anomalies(cleaned, meters_fit=meters_fit), anomaly_path)
-    anomalies = sinks.read_back(spark, anomaly_path)
+    window_end = F.lit(as_of[:19])
+    sinks.replace_partitions(
+        cleaning.stamp(clean_rows).withColumn("window_end", window_end), clean_path, "window_end", rebalance=False
+    )
+    cleaned = sinks.read_back(spark, clean_path).filter(F.col("window_end") == window_end).select(*cleaning.CLEAN_COLUMNS)
+    found = anomaly.rolling_anomalies(cleaned, meters_fit=meters_fit).withColumn("window_end", window_end)
+    sinks.replace_partitions(found, anomaly_path, "window_end", rebalance=False)
+    anomalies = sinks.read_back(spark, anomaly_path, found.schema).filter(F.col("window_end") == window_end)
 
     counts = one_row_join(
         one_row_join(raw.agg(F.count(F.lit(1)).alias("raw_count")), cleaned.agg(F.count(F.lit(1)).alias("cleaned_count"))),
