@@ -34,7 +34,7 @@ def dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_first(r).select("id", "building_id", "meter_id", "value", "event_time")
 
 
-def _fill_sql(source: str) -> str:
+def gap_fill_ctes(source: str) -> str:
     """DuckDB statement of the positional fill over ``source`` (rows with meter_id)."""
     w = "partition by meter_id order by pos"
     return f"""
@@ -61,7 +61,7 @@ f as (
 
 INTERPOLATE_GAPS_SQL = f"""
 with src as (select * from energy_readings where meter_id is not null),
-{_fill_sql('src')}
+{gap_fill_ctes('src')}
 select id, building_id, meter_id, event_time, filled as value from f
 """
 
@@ -86,12 +86,12 @@ def sigma_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.sigma_filter(r).select("id", "building_id", "meter_id", "event_time", "value")
 
 
-def _clean_sql(source: str) -> str:
+def cleaning_ctes(source: str) -> str:
     return f"""
 d as (
   select * from (select *, row_number() over (partition by meter_id, event_time order by id) as rn
                  from {source} where meter_id is not null) where rn = 1),
-{_fill_sql('d')},
+{gap_fill_ctes('d')},
 s as (select *, avg(filled) over (partition by meter_id) as m, stddev_samp(filled) over (partition by meter_id) as sd
       from f),
 c as (
@@ -100,7 +100,7 @@ c as (
 
 
 CLEAN_READINGS_SQL = f"""
-with {_clean_sql('energy_readings')}
+with {cleaning_ctes('energy_readings')}
 select * from c
 """
 
@@ -121,7 +121,7 @@ def clean_readings(spark: SparkSession, tables_dir: str, output_path: str | None
     return stored.select(*cleaning.CLEAN_COLUMNS)
 
 
-def _anomaly_sql(cleaned: str) -> str:
+def band_ctes(cleaned: str) -> str:
     """CTEs ``b`` (band per row) and ``a`` (flagged rows) over the cleaned rows."""
     w = "partition by meter_id order by event_time, id rows between 11 preceding and current row"
     return f"""
@@ -135,8 +135,8 @@ a as (
 
 
 ROLLING_ANOMALIES_SQL = f"""
-with {_clean_sql('energy_readings')},
-{_anomaly_sql('c')}
+with {cleaning_ctes('energy_readings')},
+{band_ctes('c')}
 select * from a
 """
 
@@ -150,8 +150,8 @@ def rolling_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCHEDULED_CLEANING_SQL = f"""
 with src as (select * from energy_readings where event_time >= {since(hours=2)}),
-{_clean_sql('src')},
-{_anomaly_sql('c')},
+{cleaning_ctes('src')},
+{band_ctes('c')},
 k as (select (select count(*) from src) as raw_count, (select count(*) from c) as cleaned_count,
              (select count(*) from a) as anomaly_detected)
 select 'cleaning_pipeline' as check_type, 'energy_record' as target_table, raw_count, cleaned_count,
