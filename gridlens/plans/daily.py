@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.catalog import CampusTables, resolve_as_of
 from gridlens.operators import rollups
-from gridlens.plans.dashboard import _ROLLUP_BODY
+from gridlens.plans.dashboard import DAILY_ROLLUP_TEMPLATE
 from gridlens.plans.sqlparts import CLOCK, exact_mean
 from gridlens.sources import sinks
 
@@ -30,9 +30,9 @@ SUMMARY_COLUMNS = [
     "unit",
 ]
 
-DAILY_ROLLUP_ALL_SQL = _ROLLUP_BODY.format(where="", avg=exact_mean("total", "n", 2), unit=",\n       'kWh' as unit")
+DAILY_ROLLUP_ALL_SQL = DAILY_ROLLUP_TEMPLATE.format(where="", avg=exact_mean("total", "n", 2), unit=",\n       'kWh' as unit")
 
-DAILY_ROLLUP_UPSERT_SQL = _ROLLUP_BODY.format(
+DAILY_ROLLUP_UPSERT_SQL = DAILY_ROLLUP_TEMPLATE.format(
     where=f"where event_time >= {CLOCK} - interval 1 day and event_time < {CLOCK}",
     avg=exact_mean("total", "n", 2),
     unit=",\n       'kWh' as unit",

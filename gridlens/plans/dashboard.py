@@ -512,7 +512,7 @@ def overview_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 # ------------------------------------------------------------------ daily summary
 
-_ROLLUP_BODY = """
+DAILY_ROLLUP_TEMPLATE = """
 with h as (
   select cast(event_time as date) as stat_date, building_id, energy_type, date_trunc('hour', event_time) as hs,
          sum(value) as hour_sum
@@ -531,7 +531,7 @@ from d
 """
 
 DAILY_SUMMARY_REPORT_SQL = (
-    _ROLLUP_BODY.format(
+    DAILY_ROLLUP_TEMPLATE.format(
         where=f"where event_time >= {CLOCK} - interval 7 day and event_time < {CLOCK}",
         avg=exact_mean("total", "n", 2),
         unit="",
