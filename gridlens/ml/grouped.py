@@ -150,6 +150,9 @@ def fit_building(horizon: pd.DataFrame, alpha: float, trees: int, min_leaf: int,
         building = pdf["building_id"].iloc[0]
         pdf = pdf.sort_values("row_id", kind="stable")
         train, test = pdf[pdf["part"] == "train"], pdf[pdf["part"] == "test"]
+        if train.empty:
+            # Too few rows to hold any out: fit on all of them.
+            train = pdf
         x, y = train[FEATURES].to_numpy(dtype="float64"), train["value"].to_numpy(dtype="float64")
         tx, ty = test[FEATURES].to_numpy(dtype="float64"), test["value"].to_numpy(dtype="float64")
         if not len(y):

@@ -64,7 +64,11 @@ class ForecastRun:
             if sinks.path_exists(self.spark, f"{forest_path}/metadata"):
                 self._models = (PipelineModel.load(ridge_path), PipelineModel.load(forest_path))
             else:
-                train = self.training().filter(F.col("part") == "train")
+                training = self.training()
+                train = training.filter(F.col("part") == "train")
+                if train.limit(1).count() == 0:
+                    # Too few rows to hold any out: fit on all of them.
+                    train = training
                 ridge, forest = models.fit_ridge(train), models.fit_forest(train)
                 ridge.write().overwrite().save(ridge_path)
                 forest.write().overwrite().save(forest_path)

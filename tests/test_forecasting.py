@@ -106,3 +106,28 @@ def test_metrics_and_ridge_forecast_by_brute_force(run, spark):
     expected = np.maximum(grouped.ridge_predict(coef, horizon[features.FEATURES].to_numpy(float)), 0)
     got = [r["predicted_ridge"] for r in run.forecast().collect()]
     assert np.allclose(got, np.round(expected, 2), atol=0.011)
+
+
+def test_grouped_fit_with_every_row_held_out_still_forecasts():
+    import pandas as pd
+
+    rows = pd.DataFrame(
+        {
+            "building_id": ["B1"] * 3,
+            "row_id": [1, 2, 3],
+            "part": ["test"] * 3,
+            "value": [10.0, 20.0, 30.0],
+            "is_daytime": [1, 1, 0],
+            "hour_sin": [0.5, 0.7, -0.5],
+            "hour_cos": [0.8, 0.7, 0.8],
+            "is_weekend": [0, 0, 1],
+        }
+    )
+    horizon = pd.DataFrame({"step": list(range(24)), "label": [f"{h:02d}:00" for h in range(24)]})
+    hours = np.arange(24)
+    horizon["is_daytime"] = ((hours >= 8) & (hours < 22)).astype(int)
+    horizon["hour_sin"], horizon["hour_cos"] = np.sin(2 * np.pi * hours / 24), np.cos(2 * np.pi * hours / 24)
+    horizon["is_weekend"] = 0
+    out = grouped.fit_building(horizon, 1.0, 5, 10, 42)(rows)
+    forecast = out[out["kind"] == "forecast"]
+    assert len(forecast) == 24 and (forecast["predicted_forest"] >= 0).all()
