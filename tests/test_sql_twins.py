@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import importlib
+import inspect
+import tempfile
 
 import pytest
 
@@ -37,5 +39,10 @@ def _pairs():
 @pytest.mark.parametrize("module_name,job,sql_name", _pairs())
 def test_job_matches_sql(spark, tables_dir, duck, module_name, job, sql_name):
     module = importlib.import_module(module_name)
-    df = getattr(module, job)(spark, tables_dir)
+    fn = getattr(module, job)
+    options = {}
+    if "state_root" in inspect.signature(fn).parameters:
+        # Streams start from empty state, so the result is this run's own.
+        options["state_root"] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = fn(spark, tables_dir, **options)
     assert_matches_sql(df, duck, getattr(module, sql_name))
