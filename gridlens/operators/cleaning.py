@@ -4,10 +4,11 @@ All three work per meter.  Gap filling is positional (by row order, not by
 time) and can reach arbitrarily far back or ahead for the nearest value, so
 it runs per chunk of a meter's rows (see ``sequence.add_chunks``) and patches
 chunk borders from a small per-chunk summary: the last and first non-null
-value of every chunk and the chunk's row count.  Dedup is an aggregate with
-map-side combining, so a hot group of copies cannot pile up in one task; the
-cleaning then needs one more shuffle of the kept rows for the windows, plus
-small aggregates.
+value of every chunk and the chunk's row count.  Copies share a meter, so when
+every meter fits one partition the first-copy rule runs inside the meter's
+window (one shuffle for the whole cleaning); when a meter is hot, copies are
+first dropped by an aggregate with map-side combining, so a large group of
+copies cannot pile up in one task.
 """
 
 from __future__ import annotations
@@ -54,11 +55,26 @@ def fill_gaps(
     the rows and, when every meter fitted one partition, the window partition
     columns the rows are already clustered by (else None).
     """
-    rows = dedup_first(readings) if dedup else readings.filter(F.col("meter_id").isNotNull())
-    chunked = add_chunks(rows, ["meter_id"], micros("event_time"), rows_per_chunk)
+    rows = readings.filter(F.col("meter_id").isNotNull())
+    size = chunk_rows(rows, rows_per_chunk)
+    meters_fit = largest_key(rows, ["meter_id"]) <= size
+    if dedup and not meters_fit:
+        # A hot meter: drop copies with the map-side combined aggregate first,
+        # so a large group of copies never reaches one chunk.
+        rows = dedup_first(rows)
+    chunked = add_chunks(rows, ["meter_id"], micros("event_time"), size, keys_fit=meters_fit)
     part = chunked.part
     w = Window.partitionBy(*part).orderBy(*ORDER)
     data = chunked.df
+    if dedup and meters_fit:
+        # Every meter fits one partition, so its copies do too: keep the first
+        # row of each (meter, time) run inside the meter's own window.
+        prev_time = F.lag("event_time").over(w)
+        data = (
+            data.withColumn("__first", prev_time.isNull() | (prev_time != F.col("event_time")))
+            .filter("__first")
+            .drop("__first")
+        )
 
     # Both neighbours use running frames (unbounded preceding .. current row),
     # which Spark evaluates incrementally; the next value is the running last
