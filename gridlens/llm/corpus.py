@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.session import checkpoint_dir
 
@@ -18,3 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_VALUES = 1_000_000  # rows and list items together: below 100 MB
+
+
+def beside_texts(lists: DataFrame, column: str | None = None, limit: int = BROADCAST_VALUES) -> DataFrame:
+    """Prepare a small table for a join with texts, so that the texts need not be shuffled.
+
+    lists: a table with at most one list column, named by ``column``.  It is
+    checkpointed and counted; up to ``limit`` values it is sent to every
+    executor, above that the join shuffles both sides.  The result is the same.
+    """
+    lists = lists.checkpoint()
+    items = F.sum(F.size(column)) if column else F.lit(0)
+    values = lists.agg(F.count(F.lit(1)) + F.coalesce(items, F.lit(0))).first()[0]
+    return F.broadcast(lists) if values <= limit else lists

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.corpus import stored
+from gridlens.llm.corpus import beside_texts, stored
 from gridlens.llm.hashing import SLICE_BYTES, ByteHash, as_long, byte_slices, mix
 
 ANCHOR_SHARE = 2  # an anchor has 1/2 of the window's bytes
@@ -122,7 +122,7 @@ def _refine(docs: DataFrame, entries: DataFrame, length: int) -> DataFrame:
                         ["bucket", "around", "row", "low", "alone", "single"],
                     )
 
-    return docs.join(items, "row").select("row", "text", "entries").mapInArrow(scan, "bucket long, around long, row long, low long, alone boolean, single array<long>")
+    return docs.join(beside_texts(items, "entries"), "row").select("row", "text", "entries").mapInArrow(scan, "bucket long, around long, row long, low long, alone boolean, single array<long>")
 
 
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
@@ -130,9 +130,9 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
 
     docs: row (a key of the row) and text.
     """
-    entries = stored(_bucket_entries(docs, length), "byte-buckets")
+    entries = _bucket_entries(docs, length)  # read twice: scanning again is cheaper than storing
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), (F.min("around") == F.max("around")).alias("settled")).where("n > 1")
-    repeated = entries.join(shared.select("bucket", "settled"), "bucket").checkpoint()
+    repeated = stored(entries.join(shared.select("bucket", "settled"), "bucket"), "byte-buckets")
     whole = repeated.where("settled").select("row", "low", "windows")
 
     open_entries = repeated.where("not settled")
@@ -150,14 +150,27 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return whole.unionByName(copies).unionByName(equal_blocks).unionByName(windows)
 
 
-def _cut(data: np.ndarray, runs: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the maximal byte ranges that the windows cover."""
-    low = np.array([r["low"] for r in runs], np.int64)
-    high = low + np.array([r["windows"] for r in runs], np.int64) - 1 + length
-    order = np.argsort(low, kind="stable")
-    low, high = low[order], np.maximum.accumulate(high[order])
-    gap = np.flatnonzero(low[1:] > high[:-1]) + 1
-    return low[np.concatenate([[0], gap])], high[np.concatenate([gap, [len(low)]]) - 1]
+_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _covered(runs: DataFrame, length: int) -> DataFrame:
+    """row, removed: the maximal byte ranges that the windows of each document cover, end exclusive."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            removed = []
+            for found in batch.column(1).to_pylist():
+                low = np.array([r["low"] for r in found])
+                high = low + np.array([r["windows"] for r in found]) - 1 + length
+                order = np.argsort(low, kind="stable")
+                low, high = low[order], np.maximum.accumulate(high[order])
+                gap = np.flatnonzero(low[1:] > high[:-1]) + 1
+                ranges = zip(low[np.append(0, gap)].tolist(), high[np.append(gap, len(low)) - 1].tolist(), strict=True)
+                removed.append([{"start": a, "end": b} for a, b in ranges])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, _RANGES)], ["row", "removed"])
+
+    listed = runs.groupBy("row").agg(F.collect_set(F.struct("low", "windows")).alias("runs"))
+    return listed.mapInArrow(merge, "row long, removed array<struct<start: long, end: long>>")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -171,28 +184,19 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     runs = repeated_windows(keyed.where(F.octet_length("text") >= length).select("row", "text"), length)
-    listed = runs.groupBy("row").agg(F.collect_set(F.struct("low", "windows")).alias("runs"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column(2)
+            removed = batch.column(2)
             for first, data, offsets in byte_slices(batch.column(1)):
-                sizes, removed, kept = np.diff(offsets), [], []
-                for i in range(len(sizes)):
+                n = len(offsets) - 1
+                found = [x or [] for x in removed.slice(first, n).to_pylist()]
+                kept = []
+                for i, ranges in enumerate(found):
                     body = data[offsets[i] : offsets[i + 1]]
-                    found = runs[first + i].as_py()
-                    if found:
-                        start, end = _cut(body, found, length)
-                        removed.append([{"start": int(a), "end": int(b)} for a, b in zip(start, end, strict=True)])
-                        edges = np.concatenate([[0], np.stack([start, end], 1).ravel(), [len(body)]])
-                        kept.append(b"".join(body[a:b].tobytes() for a, b in edges.reshape(-1, 2)))
-                    else:
-                        removed.append([])
-                        kept.append(body.tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sizes)), pa.array(sizes), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
-                    ["doc_id", "n_bytes", "removed", "kept"],
-                )
+                    edges = [0, *(x[side] for x in ranges for side in ("start", "end")), len(body)]
+                    kept.append(b"".join(body[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(np.diff(offsets)), pa.array(found, _RANGES), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
-    joined = keyed.join(listed, "row", "left").select("doc_id", "text", "runs")
+    joined = keyed.join(beside_texts(_covered(runs, length), "removed"), "row", "left").select("doc_id", "text", "removed")
     return joined.mapInArrow(apply, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")

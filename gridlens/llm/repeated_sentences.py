@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.corpus import beside_texts
 from gridlens.llm.hashing import Words, as_long, byte_slices, later_copies, mix
 
 MIN_WORDS = 25
@@ -108,7 +109,7 @@ def remove_repeated_sentences(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[sentence_first])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), left, pa.array(np.diff(sentence_first)), pa.array(removed)], ["doc_id", "text", "n_sentences", "n_removed"])
 
-    return docs.join(later, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(apply, "doc_id long, text string, n_sentences long, n_removed long")
+    return docs.join(beside_texts(later, "runs"), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(apply, "doc_id long, text string, n_sentences long, n_removed long")
 
 
 def _without(data: np.ndarray, offsets: np.ndarray, runs: Runs, gone: np.ndarray, texts: pa.Array) -> list[str | None]:
