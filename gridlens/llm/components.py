@@ -27,13 +27,14 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def star_components(links: DataFrame) -> DataFrame:
     """node, component for every node of links (a, b); a component is named by its smallest node.
 
     Alternates steps that link each node's larger and smaller neighbours to the
     smallest node around it, so long chains shrink in few rounds.
     Links may be doubled, reversed or lead from a node to itself; a node with
-    no link to another one is not returned.  Each round is checkpointed.
+    no link to another one is not returned.  Each round is checkpointed.  Uses
+    DataFrame operations only.
     """
     edges = links.select(F.greatest("a", "b").cast("long").alias("node"), F.least("a", "b").cast("long").alias("other")).where("node > other").distinct().checkpoint()
     seen = None
@@ -45,6 +46,34 @@ def connected_components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+LOCAL_LINKS = 4_000_000  # links that one task contracts at a time, about 64 MB
+
+
+def connected_components(links: DataFrame, local: int = LOCAL_LINKS) -> DataFrame:
+    """The same as star_components, with each partition's links contracted first.
+
+    Every task replaces its links by stars, one link for each node at most.  If
+    all stars together fit one task, another contraction ends the search;
+    otherwise the rounds of star_components do.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = [np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in range(2)]) for batch in batches]
+        held = np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64)
+        for low in range(0, held.shape[1], local):
+            node, index = np.unique(held[:, low : low + local], return_inverse=True)
+            a, b = index.reshape(2, -1)
+            root = node[least_labels(a, b, len(node))]
+            moved = node != root
+            yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(root[moved])], ["a", "b"])
+
+    stars = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").mapInArrow(contract, "a long, b long").checkpoint()
+    if stars.count() > local:
+        return star_components(stars)
+    stars = stars.coalesce(1).mapInArrow(contract, "node long, component long").checkpoint()
+    return stars.union(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
 def in_tiles(rows: DataFrame, group: str, size: str, tile: int, *columns: str) -> DataFrame:
     """Deal out groups for comparing all their rows: group, low, high, own and the columns, sorted by the first three.
 
