@@ -87,14 +87,15 @@ class _Stream:
             return
         ids = np.concatenate([d[3] for d in self.docs])
         ends = np.cumsum([len(d[3]) for d in self.docs])
-        possible = np.union1d(np.flatnonzero(self.sentence_ends[ids]) + 1, ends)
-        gaps = np.diff(possible, prepend=0)
-        forced = [np.arange(possible[i] - gaps[i] + self.length, possible[i], self.length) for i in np.flatnonzero(gaps > self.length)]
-        cuts = np.union1d(np.append(possible, 0), np.concatenate([[0], *forced]))
-        penalty = np.full(len(cuts), INSIDE_PENALTY)
-        penalty[np.isin(cuts, possible)] = SENTENCE_PENALTY
-        penalty[np.isin(cuts, ends)] = 0
-        chosen = plan_cuts(cuts.astype(np.int64), penalty, self.length)
+        price = np.full(len(ids) + 1, INSIDE_PENALTY)
+        price[np.flatnonzero(self.sentence_ends[ids]) + 1] = SENTENCE_PENALTY
+        price[ends] = price[0] = 0
+        cuts = np.flatnonzero(price < INSIDE_PENALTY)
+        long = np.flatnonzero(np.diff(cuts) > self.length)
+        if len(long):
+            cuts = np.union1d(cuts, np.concatenate([np.arange(cuts[i], cuts[i + 1], self.length) for i in long]))
+        penalty = price[cuts]
+        chosen = plan_cuts(cuts, penalty, self.length)
         if not last:
             chosen = chosen[: max(1, len(chosen) - 8)]
         starts = ends - [len(d[3]) for d in self.docs]
@@ -142,8 +143,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                stream.add(doc_id, np.append(ids, end_id).astype("<u4"))
+                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids.append(end_id)
+                stream.add(doc_id, np.array(ids, "<u4"))
                 if stream.size >= CHUNK * length:
                     yield from rows(last=False)
         yield from rows(last=True)
