@@ -23,7 +23,7 @@ from gridlens.sources import sinks
 
 # Version of the checkpoint and sink layout; a new layout starts new folders
 # instead of resuming state written by an older one.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def job_root(spark: SparkSession, job: str, source: str, state_root: str | None = None) -> str:
@@ -83,8 +83,7 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write one micro-batch so that a replay of the same batch id replaces it.
 
-    A micro-batch spans few dates, so it is written without a rebalancing
-    shuffle.
+    Rows are first gathered by partition column, which gives few files per date.
     """
     cols = [*(partition_cols or []), "batch_id"]
-    sinks.replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, cols, rebalance=False)
+    sinks.replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, cols, rebalance=bool(partition_cols))

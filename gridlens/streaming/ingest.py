@@ -1,7 +1,7 @@
 """Streaming ingest of the raw meter topic, and its stateless alert path.
 
-``start_ingest`` reads messages (Kafka or landed files), drops landed copies
-of the same (partition, offset), and for every micro-batch writes accepted
+``start_ingest`` reads messages (Kafka or landed files) and, for every
+micro-batch, drops copies of (partition, offset) seen before and writes accepted
 readings (partitioned by event date), three usage rows per reading, and the
 rejected messages with their reason.  ``start_threshold_alerts`` is the fast
 path of the alert engine on the same topic: limit breaches only, stateless.
@@ -20,21 +20,30 @@ from gridlens.sources import messages as msg
 from gridlens.sources import sinks
 from gridlens.streaming.common import job_root, run_to_end, start, table_stream, write_batch
 
-# Landed copies of one message arrive close together; state for a
-# (partition, offset) is kept this long after its broker time.
-COPY_HORIZON = "2 days"
+SEEN_SCHEMA = "kafka_partition int, kafka_offset long, batch_id long, kafka_date date"
 
 
-def deduplicated(messages: DataFrame) -> DataFrame:
-    """One row per (kafka_partition, kafka_offset) across micro-batches."""
-    return messages.withWatermark("kafka_ts", COPY_HORIZON).dropDuplicatesWithinWatermark(
-        ["kafka_partition", "kafka_offset"]
-    )
+def new_messages(batch: DataFrame, batch_id: int, out_root: str) -> DataFrame:
+    """The messages of a micro-batch that no earlier one held, one row per (partition, offset).
+
+    However late a message is, it is new until its offset has been seen.  The
+    offsets are kept by broker date, which copies share, so only the dates in
+    the batch are read.
+    """
+    spark = batch.sparkSession
+    seen_path = f"{out_root}/seen"
+    key = ["kafka_date", "kafka_partition", "kafka_offset"]
+    distinct = batch.withColumn("kafka_date", F.to_date("kafka_ts")).dropDuplicates(key[1:])
+    seen = sinks.read_back(spark, seen_path, SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
+    dates = [r[0] for r in distinct.select("kafka_date").distinct().collect()]
+    fresh = distinct.join(seen.filter(F.col("kafka_date").isin(dates)).select(*key), key, "left_anti").checkpoint()
+    write_batch(fresh.select(*key), seen_path, batch_id, ["kafka_date"])
+    return fresh.drop("kafka_date")
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, buildings: DataFrame, out_root: str) -> None:
-    """Validate one micro-batch and write its readings, usage rows and rejects."""
-    validated = msg.validate_messages(batch, buildings).persist()
+    """Validate the new messages of a micro-batch and write their readings, usage rows and rejects."""
+    validated = msg.validate_messages(new_messages(batch, batch_id, out_root), buildings).persist()
     try:
         good = msg.accepted(validated).withColumn("event_date", F.to_date("event_time"))
         write_batch(good, f"{out_root}/readings", batch_id, ["event_date"])
@@ -53,7 +62,7 @@ def start_ingest(
     trigger: dict | None = None,
 ):
     """Start the ingest query (``trigger`` e.g. ``{"processingTime": "1 second"}``)."""
-    writer = deduplicated(messages).writeStream.foreachBatch(
+    writer = messages.writeStream.foreachBatch(
         lambda df, bid: ingest_batch(df, bid, buildings, out_root)
     )
     return start(writer, checkpoint, trigger)
@@ -63,7 +72,7 @@ def _run_ingest(spark: SparkSession, tables_dir: str, state_root: str | None = N
     tables = CampusTables(spark, tables_dir)
     root = job_root(spark, "ingest", tables_dir, state_root)
     messages = table_stream(spark, tables_dir, "sensor_messages")
-    writer = deduplicated(messages).writeStream.foreachBatch(
+    writer = messages.writeStream.foreachBatch(
         lambda df, bid: ingest_batch(df, bid, tables.buildings, f"{root}/out")
     )
     run_to_end(writer, f"{root}/checkpoint")
@@ -83,10 +92,13 @@ def stream_breakdown(spark: SparkSession, tables_dir: str, state_root: str | Non
     return sinks.read_back(spark, f"{out}/usage").select(*cols)
 
 
+REJECT_SCHEMA = "kafka_partition int, kafka_offset long, kafka_ts timestamp, reason string, payload string"
+
+
 def stream_rejected(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Run the ingest stream and return its dead-letter rows."""
     out = _run_ingest(spark, tables_dir, state_root)
-    return sinks.read_back(spark, f"{out}/rejected").select(*msg.REJECT_COLUMNS)
+    return sinks.read_back(spark, f"{out}/rejected", REJECT_SCHEMA).select(*msg.REJECT_COLUMNS)
 
 
 THRESHOLD_COLUMNS = [
@@ -102,12 +114,17 @@ THRESHOLD_COLUMNS = [
 ]
 
 
+THRESHOLD_SCHEMA = (
+    "kafka_partition int, kafka_offset long, building_id string, meter_id string, rule_id long, "
+    "alert_value decimal(12,4), threshold decimal(12,4), severity string, event_time timestamp"
+)
+
+
 def threshold_path(messages: DataFrame, buildings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Accepted messages above their building's rule maximum (stateless)."""
-    validated = msg.validate_messages(deduplicated(messages), buildings)
+    """Accepted messages above their building's rule maximum."""
+    validated = msg.validate_messages(messages, buildings)
     good = validated.filter(F.col("reason").isNull())
-    active = F.broadcast(alerts.effective_rules(rules))
-    joined = good.join(active, "building_id", "inner")
+    joined = good.join(alerts.effective_rules(rules), "building_id", "inner")
     return joined.filter(alerts.limit_breached(F.col("value"), F.col("threshold_max"))).select(
         "kafka_partition",
         "kafka_offset",
@@ -128,10 +145,13 @@ def stream_threshold_alerts(spark: SparkSession, tables_dir: str, state_root: st
     rules_snapshot = f"{root}/rules"
     sinks.overwrite(tables.rules, rules_snapshot)
     rules = sinks.read_back(spark, rules_snapshot)
-    stream = threshold_path(table_stream(spark, tables_dir, "sensor_messages"), tables.buildings, rules)
-    writer = stream.withColumn("status", F.lit("open")).writeStream.format("parquet").option("path", f"{root}/alerts")
-    run_to_end(writer.outputMode("append"), f"{root}/checkpoint")
-    return sinks.read_back(spark, f"{root}/alerts").select(*THRESHOLD_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = threshold_path(new_messages(batch, batch_id, root), tables.buildings, rules)
+        write_batch(found.withColumn("status", F.lit("open")), f"{root}/alerts", batch_id)
+
+    run_to_end(table_stream(spark, tables_dir, "sensor_messages").writeStream.foreachBatch(write), f"{root}/checkpoint")
+    return sinks.read_back(spark, f"{root}/alerts", THRESHOLD_SCHEMA).select(*THRESHOLD_COLUMNS)
 
 
 # What the streams must have produced once all landed messages are processed.
