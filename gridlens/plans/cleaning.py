@@ -189,12 +189,11 @@ def scheduled_cleaning(
 
     clean_rows, meters_fit = cleaning.clean_with_layout(raw)
     window_end = F.lit(as_of[:19])
-    sinks.replace_partitions(
-        cleaning.stamp(clean_rows).withColumn("window_end", window_end), clean_path, "window_end", rebalance=False
-    )
-    cleaned = sinks.read_back(spark, clean_path).filter(F.col("window_end") == window_end).select(*cleaning.CLEAN_COLUMNS)
+    stamped = cleaning.stamp(clean_rows).withColumn("window_end", window_end)
+    sinks.replace_partition(stamped, clean_path, "window_end", as_of[:19])
+    cleaned = sinks.read_back(spark, clean_path, stamped.schema).filter(F.col("window_end") == window_end).select(*cleaning.CLEAN_COLUMNS)
     found = anomaly.rolling_anomalies(cleaned, meters_fit=meters_fit).withColumn("window_end", window_end)
-    sinks.replace_partitions(found, anomaly_path, "window_end", rebalance=False)
+    sinks.replace_partition(found, anomaly_path, "window_end", as_of[:19])
     anomalies = sinks.read_back(spark, anomaly_path, found.schema).filter(F.col("window_end") == window_end)
 
     counts = one_row_join(

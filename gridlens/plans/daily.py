@@ -61,19 +61,19 @@ def daily_rollup_upsert(
     day = dt.date.fromisoformat(str(day)[:10])
     path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE, source=tables_dir)
     rows = _ordered(rollups.daily_summary(tables.readings, day))
-    sinks.replace_partitions(rows, path, "stat_date")
-    stored = sinks.read_back(spark, path).filter(F.col("stat_date") == F.lit(day.isoformat()).cast("date"))
+    sinks.replace_partition(rows, path, "stat_date", day.isoformat())
+    stored = sinks.read_back(spark, path, rows.schema).filter(F.col("stat_date") == F.lit(day.isoformat()).cast("date"))
     return stored.select(*SUMMARY_COLUMNS)
 
 
 def daily_rollup_all(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
     """Rebuild the whole summary table from the full reading history.
 
-    Every date with a reading is written (dynamic overwrite replaces the dates
-    present); the rebuilt table is returned.
+    Every date with a reading is written, all others go; the rebuilt table is
+    returned.
     """
     tables = CampusTables(spark, tables_dir)
     path = summary_path or sinks.warehouse_path(spark, SUMMARY_TABLE, source=tables_dir)
     rows = _ordered(rollups.daily_summary(tables.readings))
-    sinks.replace_partitions(rows, path, "stat_date")
-    return sinks.read_back(spark, path).select(*SUMMARY_COLUMNS)
+    sinks.replace_all(rows, path, "stat_date")
+    return sinks.read_back(spark, path, rows.schema).select(*SUMMARY_COLUMNS)

@@ -53,6 +53,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str]
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Overwrite one partition of a table; it becomes empty when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value.replace(':', '%3A')}")
+
+
+def replace_all(df: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite a whole partitioned table, so partitions that ``df`` lacks go."""
+    writer = df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(partition_col).parquet(path)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     df.write.mode("append").partitionBy(partition_col).parquet(path)
 
@@ -88,7 +99,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a written table; an empty or missing table gives an empty frame of ``schema``."""
-    if schema is not None and not exists(spark, path):
+    """Read a written table, with ``schema`` if given; an empty or missing table then gives an empty frame."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
