@@ -84,12 +84,15 @@ def rolling_anomalies(
             "__m": F.avg("value").over(w),
             "__sd": F.stddev_samp("value").over(w),
             "__c": F.count("value").over(w),
+            "__low": F.min("value").over(w),
+            "__high": F.max("value").over(w),
         }
 
     banded = rolling(
         cleaned, ["meter_id"], ["event_time", "id"], window - 1, measures, micros("event_time"), rows_per_chunk, meters_fit
     )
-    threshold = F.col("__m") + F.lit(k) * F.col("__sd")
+    # The mean of equal values can be rounded to just below them.
+    threshold = F.when(F.col("__low") == F.col("__high"), F.col("__high")).otherwise(F.col("__m") + F.lit(k) * F.col("__sd"))
     return (
         banded.filter(F.col("__c") >= min_rows)
         .withColumn("threshold", threshold)

@@ -132,11 +132,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     per partition, broadcast).
     """
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions, so both uses below see the same partition ids.
-    sorted_df = (
-        df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).withColumn("__part", F.spark_partition_id())
-    )
+    # Range bounds are sampled anew on every run, so both uses below read one
+    # stored copy with its partition ids.
+    sorted_df = df.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
     )
