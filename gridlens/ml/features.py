@@ -96,9 +96,13 @@ def training_set(capped: DataFrame, supplement: DataFrame, building_id: str | No
 
 
 def with_split(rows: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Mark each row train or test by a seeded hash of (building, row id): fixed for fixed input."""
-    bucket = F.pmod(F.xxhash64("building_id", "row_id", F.lit(seed)), F.lit(10_000))
-    return rows.withColumn("part", F.when(bucket < int(test_fraction * 10_000), "test").otherwise("train"))
+    """Hold out the given share of each building's rows, in the order of a seeded hash: fixed for fixed input.
+
+    A building's only row is for training.
+    """
+    place = F.row_number().over(Window.partitionBy("building_id").orderBy(F.xxhash64("building_id", "row_id", F.lit(seed)), "row_id", "source"))
+    total = F.count(F.lit(1)).over(Window.partitionBy("building_id"))
+    return rows.withColumn("part", F.when(place <= F.least(F.ceil(total * test_fraction), total - 1), "test").otherwise("train"))
 
 
 def horizon(spark: SparkSession, as_of, hours: int = 24) -> DataFrame:

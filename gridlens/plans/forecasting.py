@@ -41,6 +41,7 @@ class ForecastRun:
         self.path = sinks.warehouse_path(
             spark, f"{FORECAST_ROOT}/{_run_key(tables_dir, self.building_id, self.as_of)}", root
         )
+        self._training: DataFrame | None = None
         self._models: tuple[PipelineModel, PipelineModel] | None = None
 
     def history(self) -> DataFrame:
@@ -50,12 +51,11 @@ class ForecastRun:
         return features.capped_sample(self.history())
 
     def training(self) -> DataFrame:
-        """The training set with its train/test marks, written once per run."""
-        path = f"{self.path}/training_set"
-        if not sinks.exists(self.spark, path):
+        """The training set with its train/test marks, built from the readings once per run."""
+        if self._training is None:
             rows = features.training_set(self.capped(), self.tables.supplement, self.building_id)
-            sinks.overwrite(features.with_split(rows), path)
-        return sinks.read_back(self.spark, path)
+            self._training = features.with_split(rows).checkpoint()
+        return self._training
 
     def models(self) -> tuple[PipelineModel, PipelineModel]:
         """(ridge, forest): loaded when saved for this run, else fitted on the train part and saved."""
@@ -212,8 +212,8 @@ def forecast_all_buildings(spark: SparkSession, tables_dir: str, as_of=None, roo
     )
     source = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
     path = sinks.warehouse_path(spark, f"{FORECAST_ROOT}/all/source={source}/as_of={re.sub(r'[^0-9]', '', as_of)}", root)
-    fitted.hint("rebalance", "building_id").write.mode("overwrite").partitionBy("building_id").parquet(path)
-    stored = sinks.read_back(spark, path)
+    sinks.overwrite(fitted, path)
+    stored = sinks.read_back(spark, path, fitted.schema)
     return stored.filter(F.col("kind") == "forecast").select(
         "building_id", "step", "label", "predicted_ridge", "predicted_forest"
     )
