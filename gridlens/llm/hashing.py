@@ -14,8 +14,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _U = np.uint64
 
 
@@ -29,7 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
+_BYTE_CODES = mix(np.arange(1, 257, dtype=_U) * _U(BASE))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -48,10 +48,10 @@ class ByteHash:
 
     def __init__(self, data: np.ndarray):
         self.prefix = np.zeros(len(data) + 1, _U)
-        np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=self.prefix[1:])
+        np.cumsum(_BYTE_CODES[data] * powers(BASE, len(data)), out=self.prefix[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.prefix[end] - self.prefix[start]) * powers(_INVERSE, len(self.prefix))[start])
+        return mix((self.prefix[end] - self.prefix[start]) * powers(INVERSE, len(self.prefix))[start])
 
 
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -106,7 +106,7 @@ class Words:
         at = np.flatnonzero(self.doc[:n] == self.doc[k - 1 :])
         value = np.zeros(len(at), _U)
         for j in range(k):
-            value = value * _U(_BASE) + self.hash[at + j]
+            value = value * _U(BASE) + self.hash[at + j]
         return mix(value), at
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.corpus import beside_texts
-from gridlens.llm.hashing import Words, as_long, byte_slices, later_copies, mix
+from gridlens.llm.hashing import BASE, INVERSE, Words, as_long, byte_slices, later_copies, mix, powers
 
 MIN_WORDS = 25
 _U = np.uint64
@@ -47,15 +47,9 @@ class Runs:
         pairs = np.concatenate([np.stack([index[fits], forward[fits]], 1), np.stack([backward[reaches], index[reaches]], 1)])
         self.span = np.unique(pairs, axis=0) if len(pairs) else pairs.reshape(0, 2)
         prefix = np.zeros(n + 1, _U)
-        base = _U(0x9E3779B97F4A7C15)
-        steps = np.full(n + 1, base, _U)
-        steps[0] = 1
-        power = np.multiply.accumulate(steps)
-        np.cumsum(words.hash * power[:n], out=prefix[1:])
+        np.cumsum(words.hash * powers(BASE, n), out=prefix[1:])
         a, b = begin[self.span[:, 0]], end[self.span[:, 1]]
-        back = np.full(n + 1, pow(int(base), -1, 1 << 64), _U)
-        back[0] = 1
-        self.hash = mix((prefix[b] - prefix[a]) * np.multiply.accumulate(back)[a])
+        self.hash = mix((prefix[b] - prefix[a]) * powers(INVERSE, n + 1)[a])
         self.doc = self.sentence_doc[self.span[:, 0]]
 
 
