@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,8 +25,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 
-_PERCENT = re.compile(r"[^\s\"'<>%]*(?:%[0-9A-Fa-f]{2}[^\s\"'<>%]*)+")
-_ESCAPES = re.compile(r"[^\s\\]*(?:\\u[0-9A-Fa-f]{4}[^\s\\]*)+")
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_LINE = re.compile(r"[^\n]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _PIECE, _OVERLAP = 1 << 23, 1 << 16  # compressed data is read in pieces that overlap
 
@@ -47,22 +49,23 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _escaped(layer: Layer, name: str, pattern: re.Pattern, code: re.Pattern, read: Callable[[str], bytes], charset: str) -> Iterator[Layer]:
-    """Decode runs of escapes, remembering which source characters each decoded one comes from."""
-    for m in pattern.finditer(layer.text):
-        parts, starts, at = [], [], m.start()
-        for run in code.finditer(m[0]):
-            plain = layer.text[at : m.start() + run.start()]
-            parts.append(plain)
-            starts += range(at, at + len(plain))
+def _escaped(layer: Layer, name: str, code: re.Pattern, read: Callable[[str], bytes], charset: str) -> Iterator[Layer]:
+    """Decode lines with escapes, remembering which source characters each decoded one comes from."""
+    if not code.search(layer.text):
+        return
+    for line in _LINE.finditer(layer.text):
+        parts, starts, at = [], array("q"), line.start()
+        for run in code.finditer(layer.text, *line.span()):
+            parts.append(layer.text[at : run.start()])
+            starts.extend(range(at, run.start()))
             decoded = read(run[0]).decode(charset, "replace")
             parts.append(decoded)
-            first, size = m.start() + run.start(), len(run[0])
-            starts += [first + size * i // max(len(decoded), 1) for i in range(len(decoded))]
-            at = m.start() + run.end()
-        parts.append(layer.text[at : m.end()])
-        starts += range(at, m.end() + 1)
-        yield Layer("".join(parts), f"{layer.path}/{name}", lambda a, b, s=starts: layer.place(s[a], max(s[b], s[b - 1] + 1)))
+            starts.extend(run.start() + len(run[0]) * i // max(len(decoded), 1) for i in range(len(decoded)))
+            at = run.end()
+        if parts:
+            parts.append(layer.text[at : line.end()])
+            starts.extend(range(at, line.end() + 1))
+            yield Layer("".join(parts), f"{layer.path}/{name}", lambda a, b, s=starts: layer.place(s[a], max(s[b], s[b - 1] + 1)))
 
 
 def _printable(data: bytes) -> str | None:
@@ -103,15 +106,12 @@ def _packed(layer: Layer) -> Iterator[Layer]:
             yield Layer(text, f"{layer.path}/base64", place)
 
 
-_PERCENT_CODE, _ESCAPE_CODE = re.compile(r"(?:%[0-9A-Fa-f]{2})+"), re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-
-
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """The layers directly below a layer."""
     if "%" in layer.text:
-        yield from _escaped(layer, "percent", _PERCENT, _PERCENT_CODE, lambda x: bytes.fromhex(x.replace("%", "")), "utf-8")
+        yield from _escaped(layer, "percent", _PERCENT, lambda x: bytes.fromhex(x.replace("%", "")), "utf-8")
     if "\\u" in layer.text:
-        yield from _escaped(layer, "unicode", _ESCAPES, _ESCAPE_CODE, lambda x: bytes.fromhex(x.replace("\\u", "")), "utf-16-be")
+        yield from _escaped(layer, "unicode", _ESCAPES, lambda x: bytes.fromhex(x.replace("\\u", "")), "utf-16-be")
     yield from _packed(layer)
 
 
