@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every named job, by name."""
-    from gridlens.plans import alerting, cleaning, daily, dashboard, forecasting, health, ingest, listings, quality
+    from gridlens.plans import alerting, archive, cleaning, daily, dashboard, forecasting, health, ingest, listings, quality
     from gridlens.streaming import alerts as stream_alerts
     from gridlens.streaming import ingest as stream_ingest
     from gridlens.streaming import state_tables
@@ -33,6 +33,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         daily,
         listings,
         alerting,
+        archive,
         cleaning,
         ingest,
         quality,

@@ -1,143 +1,52 @@
-"""The real-time alert engine over the reading stream.
-
-Readings arrive in id order.  Each building's 20-reading window follows
-arrival; a reading enters its window, then alerts by threshold (value above a
-non-zero rule maximum) or else by spike (window of at least 5, positive mean,
-value above twice the mean).  Only buildings with an active rule alert; every
-reading still enters its window.  Rules are read once when the query starts.
-
-Two engines give the same alerts:
-
-* ``start_alert_engine`` (used by ``stream_alerts``): every micro-batch is
-  windowed together with the last 19 readings of each building carried over
-  from the previous batch, using the same chunked rolling window as the batch
-  job, so a building with a third of the traffic is still split over many
-  tasks and no Python runs on the data path.  The carried rows are a small
-  state table written per batch id, so a replayed batch reads the state it
-  read the first time and replaces its own output.
-* ``keyed_alert_stream``: per-building state in the streaming checkpoint via
-  ``applyInPandasWithState`` (integer cents, vectorised per group), for
-  record-at-a-time deployments; one building's readings of a micro-batch go
-  to one task, so the trigger size bounds that work.
+"""The real-time alert engine over stored readings and over the raw meter topic.
+
+Each building's 20-value window follows arrival; a reading enters its window,
+then alerts by threshold (value above a non-zero rule maximum) or else by spike
+(window of at least 5, positive mean, value above twice the mean).  Only
+buildings with an active rule alert; every reading still enters its window.
+Rules are read once when the query starts.
+
+Every micro-batch is windowed together with the last 19 readings of each
+building before it, using the same chunked rolling window as the batch job, so a
+building with a third of the traffic is still split over many tasks.  The
+carried readings are a small table with two slots: a batch reads the one that
+the previous batch wrote and replaces the other, so a replayed batch finds what
+it read the first time, and the state never grows with the number of batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.catalog import CampusTables
 from gridlens.functions import labels
 from gridlens.operators import alerts
-from gridlens.operators.anomaly import SPIKE_FACTOR, SPIKE_MIN_ROWS, SPIKE_WINDOW, spike_window
+from gridlens.operators.anomaly import SPIKE_WINDOW, spike_window
 from gridlens.plans import alerting as alerting_plans
+from gridlens.plans import ingest as ingest_plans
+from gridlens.sources import messages as msg
 from gridlens.sources import sinks
 from gridlens.streaming.common import await_end, job_root, start, table_stream, write_batch
+from gridlens.streaming.ingest import new_messages
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("building_id", T.StringType()),
-        T.StructField("meter_id", T.StringType()),
-        T.StructField("rule_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("alert_value", T.DoubleType()),
-        T.StructField("threshold", T.DoubleType()),
-        T.StructField("severity", T.StringType()),
-        T.StructField("triggered_at", T.TimestampType()),
-    ]
-)
-# Ship the state function with its module, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = T.StructType([T.StructField("cents", T.ArrayType(T.LongType()))])
-INPUT_COLUMNS = ["id", "building_id", "meter_id", "cents", "event_time", "rule_id", "max_e4", "max_value", "severity"]
-
-
-def _mean_times(total: int, n: int, factor: int) -> float:
-    return float(Decimal(total) * factor / Decimal(n) / 100)
-
-
-def window_alerts(
-    key: tuple,
-    batches: Iterator[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """State function: advance one building's window over its new readings, emit alerts."""
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True).sort_values("id", kind="stable")
-    prev = list(state.get[0]) if state.exists else []
-    cents = pdf["cents"].to_numpy(dtype=np.int64)
-    values = np.concatenate([np.asarray(prev, dtype=np.int64), cents])
-    csum = np.concatenate([[0], np.cumsum(values)])
-    ends = np.arange(len(prev), len(values)) + 1
-    starts = np.maximum(ends - SPIKE_WINDOW, 0)
-    sums = csum[ends] - csum[starts]
-    counts = ends - starts
-    state.update((values[-(SPIKE_WINDOW - 1):].tolist(),))
-
-    has_rule = pdf["rule_id"].notna().to_numpy()
-    limit = pdf["max_e4"]
-    limited = limit.notna().to_numpy() & (limit.fillna(0).to_numpy() != 0)
-    over = has_rule & limited & (cents * 100 > limit.fillna(0).to_numpy(dtype=np.int64))
-    max_value = pdf["max_value"].to_numpy(dtype="float64")
-    spike = has_rule & ~over & (counts >= SPIKE_MIN_ROWS) & (sums > 0) & (cents * counts > SPIKE_FACTOR * sums)
-    pick = over | spike
-    if not pick.any():
-        return
-    rows = pdf[pick]
-    thresholds = [
-        float(m) if o else _mean_times(int(s), int(n), SPIKE_FACTOR)
-        for o, m, s, n in zip(over[pick], max_value[pick], sums[pick], counts[pick])
-    ]
-    yield pd.DataFrame(
-        {
-            "id": rows["id"].astype("int64"),
-            "building_id": rows["building_id"],
-            "meter_id": rows["meter_id"],
-            "rule_id": rows["rule_id"].astype("int64"),
-            "kind": np.where(over[pick], "threshold", "spike"),
-            "alert_value": rows["cents"].astype("float64") / 100.0,
-            "threshold": thresholds,
-            "severity": rows["severity"],
-            "triggered_at": rows["event_time"],
-        }
-    )
-
-
-def keyed_alert_stream(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Readings stream -> alert stream (append), keyed state per building."""
-    active = F.broadcast(
-        alerts.effective_rules(rules).select(
-            "building_id",
-            "rule_id",
-            (F.col("threshold_max") * 10000).cast("long").alias("max_e4"),
-            F.col("threshold_max").cast("double").alias("max_value"),
-            "severity",
-        )
-    )
-    rows = readings.filter(F.col("value").isNotNull()).select(
-        "id",
-        "building_id",
-        "meter_id",
-        (F.col("value") * 100).cast("long").alias("cents"),
-        "event_time",
-    )
-    return (
-        rows.join(active, "building_id", "left")
-        .select(*INPUT_COLUMNS)
-        .groupBy("building_id")
-        .applyInPandasWithState(window_alerts, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+
+class Arrival(NamedTuple):
+    """How readings of one kind are told apart and ordered."""
+
+    keys: list[str]
+    order: list[str]  # arrival order; the columns besides the keys are carried along
+    clock: str  # a whole number that never falls along the order
+
+
+READINGS = Arrival(["id"], ["arrival_batch", "id"], "id")
+MESSAGES = Arrival(["kafka_partition", "kafka_offset"], ["kafka_ts", "kafka_partition", "kafka_offset"], "unix_micros(kafka_ts)")
+
+ALERT_FIELDS = "building_id string, meter_id string, rule_id long, kind string, alert_value double, threshold double, severity string, triggered_at timestamp"
+READING_ALERT_SCHEMA = f"id long, {ALERT_FIELDS}"
+MESSAGE_ALERT_SCHEMA = f"kafka_partition int, kafka_offset long, {ALERT_FIELDS}"
 
 
 def stored_alerts(batch: DataFrame) -> DataFrame:
@@ -147,56 +56,45 @@ def stored_alerts(batch: DataFrame) -> DataFrame:
 
 
 CARRY = SPIKE_WINDOW - 1
-CARRY_COLUMNS = ["id", "building_id", "meter_id", "value", "event_time", "arrival_batch"]
-
-
-def _carried_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    """The carried rows written by the latest batch before ``batch_id``, if any."""
-    if not sinks.exists(spark, state_path):
-        return None
-    versions = sinks.read_back(spark, state_path).filter(F.col("batch_id") < batch_id)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("batch_id") == latest).select(*CARRY_COLUMNS)
-
-
-def alert_batch(batch: DataFrame, batch_id: int, rules: DataFrame, root: str) -> None:
-    """Process one micro-batch: window it with the carried rows, write alerts and the new carry."""
-    spark = batch.sparkSession
-    state_path = f"{root}/window_state"
-    batch = batch.persist()
-    fresh = batch.filter(F.col("value").isNotNull()).select(
-        "id", "building_id", "meter_id", "value", "event_time", F.lit(int(batch_id)).cast("long").alias("arrival_batch")
-    )
-    carried = _carried_state(spark, state_path, batch_id)
-    rows = fresh.withColumn("__new", F.lit(True))
-    if carried is not None:
-        rows = rows.unionByName(carried.withColumn("__new", F.lit(False)))
-    windowed = spike_window(rows, order=["arrival_batch", "id"], bucket_of=F.col("id"))
-    raised = alerts.classify(windowed.filter(F.col("__new")), rules)
+
+
+def alert_batch(readings: DataFrame, batch_id: int, rules: DataFrame, root: str, arrival: Arrival = READINGS) -> None:
+    """Window the readings of one micro-batch with the carried ones, write its alerts and the new carry."""
+    columns = list(dict.fromkeys([*arrival.keys, *arrival.order, "building_id", "meter_id", "value", "event_time"]))
+    fresh = readings.filter(F.col("value").isNotNull()).withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")).select(*columns)
+    carried = sinks.read_back(readings.sparkSession, f"{root}/window/{(batch_id - 1) % 2}", fresh.schema) if batch_id else fresh.limit(0)
+    rows = fresh.withColumn("__new", F.lit(True)).unionByName(carried.withColumn("__new", F.lit(False)))
+    windowed = spike_window(rows, order=arrival.order, bucket_of=F.expr(arrival.clock))
+    raised = alerts.classify(windowed.filter(F.col("__new")), rules, arrival.keys)
     write_batch(stored_alerts(raised), f"{root}/alerts", batch_id)
-    # Last 19 readings per building; the row_number limit is applied per task
-    # before the shuffle, so the hot building sends 19 rows per task, not all.
-    latest = Window.partitionBy("building_id").orderBy(F.desc("arrival_batch"), F.desc("id"))
+    # The row_number limit is applied per task before the shuffle, so the hot
+    # building sends 19 rows per task, not all.
+    latest = Window.partitionBy("building_id").orderBy(*[F.desc(name) for name in arrival.order])
     carry = rows.withColumn("__rn", F.row_number().over(latest)).filter(F.col("__rn") <= CARRY)
-    write_batch(carry.select(*CARRY_COLUMNS), state_path, batch_id)
-    batch.unpersist()
+    sinks.overwrite(carry.select(*columns), f"{root}/window/{batch_id % 2}")
 
 
 def start_alert_engine(readings: DataFrame, rules: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
-    """Start the engine; alerts go to ``<root>/alerts`` (status open, with a message)."""
-    writer = readings.writeStream.foreachBatch(lambda df, bid: alert_batch(df, bid, rules, root))
-    return start(writer, checkpoint, trigger)
+    """Start the engine on a stream of stored readings; alerts go to ``<root>/alerts`` (status open, with a message)."""
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        alert_batch(batch, batch_id, rules, root)
+        batch.unpersist()
 
-def start_keyed_alert_engine(readings: DataFrame, rules: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the keyed-state engine; new alerts are appended to ``out_path``."""
+    return start(readings.writeStream.foreachBatch(process), checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(stored_alerts(batch), out_path, batch_id)
 
-    return start(keyed_alert_stream(readings, rules).writeStream.foreachBatch(write), checkpoint, trigger)
+def start_topic_alerts(messages: DataFrame, buildings: DataFrame, rules: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Start the engine on the raw topic: every accepted message counts once, in broker order."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        validated = msg.validate_messages(new_messages(batch, batch_id, root), buildings)
+        accepted = validated.filter(F.col("reason").isNull()).persist()
+        alert_batch(accepted, batch_id, rules, root, MESSAGES)
+        accepted.unpersist()
+
+    return start(messages.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
 def _rules_snapshot(spark: SparkSession, tables: CampusTables, root: str) -> DataFrame:
@@ -206,6 +104,10 @@ def _rules_snapshot(spark: SparkSession, tables: CampusTables, root: str) -> Dat
     return sinks.read_back(spark, snapshot)
 
 
+def _raised(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    return sinks.read_back(spark, f"{root}/alerts", schema).select(*[field.split()[0] for field in schema.split(", ")])
+
+
 def stream_alerts(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
 ) -> DataFrame:
@@ -214,23 +116,37 @@ def stream_alerts(
     root = job_root(spark, "alert-engine", tables_dir, state_root)
     rules = _rules_snapshot(spark, tables, root)
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
-    query = start_alert_engine(readings, rules, root, f"{root}/checkpoint")
-    await_end(query)
-    return sinks.read_back(spark, f"{root}/alerts", ALERT_SCHEMA).select(*[f.name for f in ALERT_SCHEMA.fields])
+    await_end(start_alert_engine(readings, rules, root, f"{root}/checkpoint"))
+    return _raised(spark, root, READING_ALERT_SCHEMA)
 
 
-def stream_alerts_keyed(
+def topic_alerts(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
 ) -> DataFrame:
-    """The keyed-state engine over the stored readings as a stream; every alert it raised."""
+    """Run the engine over the raw meter topic as a stream; return every alert it raised."""
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "alert-engine-keyed", tables_dir, state_root)
+    root = job_root(spark, "topic-alerts", tables_dir, state_root)
     rules = _rules_snapshot(spark, tables, root)
-    readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
-    query = start_keyed_alert_engine(readings, rules, f"{root}/alerts", f"{root}/checkpoint")
-    await_end(query)
-    return sinks.read_back(spark, f"{root}/alerts", ALERT_SCHEMA).select(*[f.name for f in ALERT_SCHEMA.fields])
+    messages = table_stream(spark, tables_dir, "sensor_messages", max_files_per_trigger)
+    await_end(start_topic_alerts(messages, tables.buildings, rules, root, f"{root}/checkpoint"))
+    return _raised(spark, root, MESSAGE_ALERT_SCHEMA)
 
 
-# What the engine must have raised once every stored reading has streamed through.
+# What the engine must have raised once every stored reading, or every message, has streamed through.
 STREAM_ALERTS_SQL = alerting_plans.STREAM_ALERTS_SQL
+TOPIC_ALERTS_SQL = f"""
+with {ingest_plans.MESSAGE_RULES_SQL},
+r as ({alerting_plans.EFFECTIVE_RULES_SQL}),
+w as (
+  select *, sum(value) over win as s, count(value) over win as n from v where reason is null
+  window win as (partition by building_id order by kafka_ts, kafka_partition, kafka_offset rows between 19 preceding and current row)),
+a as (
+  select w.*, r.rule_id, r.severity, r.threshold_max,
+         case when r.threshold_max <> 0 and w.value > r.threshold_max then 'threshold'
+              when w.n >= 5 and w.s > 0 and w.value * w.n > 2 * w.s then 'spike' end as kind
+  from w join r on r.building_id = w.building_id)
+select kafka_partition, kafka_offset, building_id, meter_id, rule_id, kind, cast(value as double) as alert_value,
+       case when kind = 'threshold' then cast(threshold_max as double) else 2 * cast(s as double) / n end as threshold,
+       severity, event_time as triggered_at
+from a where kind is not null
+"""

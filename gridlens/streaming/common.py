@@ -23,7 +23,7 @@ from gridlens.sources import sinks
 
 # Version of the checkpoint and sink layout; a new layout starts new folders
 # instead of resuming state written by an older one.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def job_root(spark: SparkSession, job: str, source: str, state_root: str | None = None) -> str:

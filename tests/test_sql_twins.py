@@ -15,6 +15,7 @@ MODULES = [
     "gridlens.plans.daily",
     "gridlens.plans.listings",
     "gridlens.plans.alerting",
+    "gridlens.plans.archive",
     "gridlens.plans.cleaning",
     "gridlens.plans.ingest",
     "gridlens.plans.quality",

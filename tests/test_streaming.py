@@ -59,15 +59,26 @@ def _first_then_rest(spark, staged, job, table, order, **kwargs):
     return target, job(spark, target, **kwargs)
 
 
-@pytest.mark.parametrize("engine", [stream_alerts.stream_alerts, stream_alerts.stream_alerts_keyed], ids=["batched", "keyed"])
-def test_alert_engine_across_batches_and_restart(spark, staged, engine):
+def test_alert_engine_across_batches_and_restart(spark, staged):
     def job(s, d):
-        return engine(s, d, max_files_per_trigger=1)
+        return stream_alerts.stream_alerts(s, d, max_files_per_trigger=1)
 
     target, df = _first_then_rest(spark, staged, job, "energy_readings", "id")
     assert_matches_sql(df, duck_for(target), alerting.STREAM_ALERTS_SQL)
 
 
+def test_topic_alerts_across_batches_and_restart(spark, staged):
+    def job(s, d):
+        return stream_alerts.topic_alerts(s, d, max_files_per_trigger=1)
+
+    target, df = _first_then_rest(spark, staged, job, "sensor_messages", "kafka_ts")
+    con = duck_for(target)
+    assert_matches_sql(df, con, stream_alerts.TOPIC_ALERTS_SQL)
+    limits = df.filter("kind = 'threshold'").select("kafka_partition", "kafka_offset")
+    expected = stream_ingest.stream_threshold_alerts(spark, target).select("kafka_partition", "kafka_offset")
+    assert sorted(limits.collect()) == sorted(expected.collect())
+
+
 def test_hourly_state_across_batches_and_restart(spark, staged):
     def job(s, d):
         return state_tables.stream_hourly(s, d, max_files_per_trigger=1)
