@@ -99,22 +99,17 @@ AsOf = str | dt.datetime | None
 
 
 def as_of_text(value: str | dt.datetime) -> str:
-    """Normalise a reporting instant to ``yyyy-MM-dd HH:mm:ss`` (UTC)."""
+    """Normalise a reporting instant to ``yyyy-MM-dd HH:mm:ss`` (UTC), with its fraction of a second if it has one."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.strftime("%Y-%m-%d %H:%M:%S")
+        return value.isoformat(sep=" ")
     if isinstance(value, dt.date):
         return value.strftime("%Y-%m-%d 00:00:00")
     text = str(value).strip().replace("T", " ")
     return text if len(text) > 10 else text + " 00:00:00"
 
 
-def as_of_seconds(value: str | dt.datetime) -> str:
-    """``as_of_text`` cut to whole seconds."""
-    return as_of_text(value)[:19]
-
-
 def ts_lit(value: str | dt.datetime) -> Column:
     """A timestamp literal, so that filters on it reach the Parquet scan."""
     return F.lit(as_of_text(value)).cast("timestamp")

@@ -18,23 +18,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_half_away(c: Column | str, digits: int) -> Column:
-    """Round a decimal (or number that casts exactly to decimal) half away from zero."""
-    return F.round(_col(c), digits)
-
-
 def exact_mean(total: Column | str, count: Column | str, digits: int) -> Column:
     """``total / count`` rounded half away from zero, as double; null when count is 0."""
     quotient = F.try_divide(_col(total), _col(count).cast(COUNT_DECIMAL))
     return F.round(quotient, digits).cast("double")
 
 
-def mean_of(value: Column | str, digits: int) -> Column:
-    """Aggregate: exact mean of the non-null decimal values, rounded (null when none)."""
-    v = _col(value)
-    return exact_mean(F.sum(v), F.count(v), digits)
-
-
 def round_double(c: Column | str, digits: int) -> Column:
     """Half-away rounding of a double through its decimal text, returned as double."""
     return F.round(_col(c).cast("decimal(38,12)"), digits).cast("double")

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from gridlens.catalog import as_of_text, ts_lit
 
 
-# Named trailing ranges of the dashboards, in hours.
-RANGES = {"today": 24, "week": 168, "month": 720}
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -42,11 +38,6 @@ def hour_of_day_label(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "HH:00")
 
 
-def iso_text(ts: Column | str) -> Column:
-    """ISO-8601 text of a timestamp, to the second (``yyyy-MM-ddTHH:mm:ss``)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss")
-
-
 def weekday_monday0(ts: Column | str) -> Column:
     """Weekday with Monday = 0 through Sunday = 6."""
     return F.weekday(_col(ts))
@@ -66,8 +57,3 @@ def since(as_of, hours: int | None = None, days: int | None = None) -> Column:
 def trailing(ts: Column | str, as_of, hours: int | None = None, days: int | None = None) -> Column:
     """Predicate ``ts >= as_of - window`` with no upper bound."""
     return _col(ts) >= since(as_of, hours=hours, days=days)
-
-
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole and fractional seconds from ``start`` to ``end``."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)

@@ -41,7 +41,7 @@ def meter_report(meters: DataFrame, buildings: DataFrame, n: int = 100) -> DataF
     first = meters.orderBy("meter_id").limit(n)
     names = buildings.select("building_id", "building_name")
     return (
-        first.join(F.broadcast(names), "building_id", "left")
+        lookup_join(first, names, "building_id")
         .select("meter_id", "meter_name", "meter_type", "building_id", "building_name", "install_floor", "status")
         .orderBy("meter_id")
     )
@@ -81,7 +81,7 @@ def alert_list(alerts: DataFrame, buildings: DataFrame, status: str | None = Non
     names = buildings.select("building_id", "building_name")
     zero = F.lit(0).cast("decimal(12,4)")
     return (
-        newest.join(F.broadcast(names), "building_id", "left")
+        lookup_join(newest, names, "building_id")
         .select(
             "alert_id",
             "building_id",
@@ -179,8 +179,3 @@ def advice_by_text_priority(advice: DataFrame, building_id: str | None = None) -
 def recent_readings(readings: DataFrame, since_ts: Column) -> DataFrame:
     cols = ["id", "building_id", "region_id", "meter_id", "value", "voltage", "current_val", "event_time"]
     return readings.filter(F.col("event_time") >= since_ts).select(*cols).orderBy("event_time", "id")
-
-
-def alerts_after(alerts: DataFrame, last_id: int = 0) -> DataFrame:
-    cols = ["alert_id", "building_id", "severity", "message", "alert_value", "threshold", "status", "triggered_at"]
-    return alerts.filter(F.col("alert_id") > F.lit(int(last_id))).select(*cols).orderBy("alert_id")

@@ -14,8 +14,8 @@ from gridlens.operators.joins import one_row_join
 from gridlens.plans.sqlparts import since
 from gridlens.sources import sinks
 
-# Derived tables: cleaned readings per run, and per cleaning window.
-CLEAN_TABLE = "clean_reading_runs"
+# Derived tables: cleaned readings of the latest full run, and per cleaning window.
+CLEAN_TABLE = "clean_readings"
 WINDOW_CLEAN_TABLE = "clean_reading_windows"
 ANOMALY_TABLE = "anomaly_windows"
 QUALITY_RUNS_TABLE = "quality_log_runs"
@@ -108,17 +108,15 @@ select * from c
 def clean_readings(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The cleaning job over the whole reading table; writes the cleaned table.
 
-    Each run appends its rows as a partition of its own (``run_at``) stamped
-    with ``cleaned_at``, its processing time; the returned rows are this run's,
-    without the stamp.
+    The table holds the latest run, stamped with ``cleaned_at``, its processing
+    time; the returned rows come without the stamp.
     """
     r = CampusTables(spark, tables_dir).readings
     path = output_path or sinks.warehouse_path(spark, CLEAN_TABLE, source=tables_dir)
     run_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     stamped = cleaning.stamp(cleaning.clean_readings(r), F.lit(run_at).cast("timestamp"))
-    sinks.append_partitioned(stamped.withColumn("run_at", F.lit(run_at)), path, "run_at")
-    stored = sinks.read_back(spark, path).filter(F.col("run_at") == F.lit(run_at))
-    return stored.select(*cleaning.CLEAN_COLUMNS)
+    sinks.overwrite(stamped, path)
+    return sinks.read_back(spark, path, stamped.schema).select(*cleaning.CLEAN_COLUMNS)
 
 
 def band_ctes(cleaned: str) -> str:

@@ -33,8 +33,11 @@ def _run_key(tables_dir: str, building_id: str, as_of: str) -> str:
 class ForecastRun:
     """Inputs and saved models of one building's forecast at one as_of."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None, root: str | None = None, seed: int = features.SEED
+    ):
         self.spark = spark
+        self.seed = seed
         self.tables = CampusTables(spark, tables_dir)
         self.as_of = resolve_as_of(self.tables, as_of)
         self.building_id = default_building(self.tables, building_id)
@@ -44,17 +47,17 @@ class ForecastRun:
         self._training: DataFrame | None = None
         self._models: tuple[PipelineModel, PipelineModel] | None = None
 
-    def history(self) -> DataFrame:
-        return features.training_history(self.tables.readings, self.as_of, self.building_id)
+    def history(self, days: int = 60) -> DataFrame:
+        return features.training_history(self.tables.readings, self.as_of, self.building_id, days)
 
     def capped(self) -> DataFrame:
-        return features.capped_sample(self.history())
+        return features.capped_sample(self.history(), seed=self.seed)
 
     def training(self) -> DataFrame:
         """The training set with its train/test marks, built from the readings once per run."""
         if self._training is None:
             rows = features.training_set(self.capped(), self.tables.supplement, self.building_id)
-            self._training = features.with_split(rows).checkpoint()
+            self._training = features.with_split(rows, self.seed).checkpoint()
         return self._training
 
     def models(self) -> tuple[PipelineModel, PipelineModel]:
@@ -137,15 +140,17 @@ where building_id = {FIRST_BUILDING} and event_time >= {since(days=60)} and valu
 """
 
 
-def training_history(spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None) -> DataFrame:
-    """One building's readings of the last 60 days: hour, weekday and load."""
+def training_history(spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None, days: int = 60) -> DataFrame:
+    """One building's readings of the last ``days``: hour, weekday and load."""
     run = ForecastRun(spark, tables_dir, as_of, building_id)
-    return run.history().select("id", "event_time", "hour", "weekday", "value")
+    return run.history(days).select("id", "event_time", "hour", "weekday", "value")
 
 
-def capped_training_sample(spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None) -> DataFrame:
+def capped_training_sample(
+    spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None, seed: int = features.SEED
+) -> DataFrame:
     """At most 20 reproducibly random history rows per hour of day."""
-    run = ForecastRun(spark, tables_dir, as_of, building_id)
+    run = ForecastRun(spark, tables_dir, as_of, building_id, seed=seed)
     return run.capped().select("id", "hour", "weekday", "value")
 
 
@@ -157,9 +162,11 @@ def training_set(spark: SparkSession, tables_dir: str, as_of=None, building_id:
     return ForecastRun(spark, tables_dir, as_of, building_id).training().select(*TRAINING_OUTPUT)
 
 
-def train_test_split(spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, tables_dir: str, as_of=None, building_id: str | None = None, seed: int = features.SEED
+) -> DataFrame:
     """Every training row marked train or test (about a fifth test), fixed for the same input and seed."""
-    training = ForecastRun(spark, tables_dir, as_of, building_id).training()
+    training = ForecastRun(spark, tables_dir, as_of, building_id, seed=seed).training()
     return training.select("source", "hour", "weekday", "value", "part")
 
 

@@ -75,18 +75,18 @@ def alert_resolution_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 METER_ELECTRICS_SQL = """
-select meter_id, building_id, count(*) as readings,
+select meter_id, count(*) as readings,
        count(*) filter (where voltage is null or voltage = 0) as bad_voltage,
        count(*) filter (where value is null) as missing_value
 from energy_readings where meter_id is not null
-group by meter_id, building_id
+group by meter_id
 """
 
 
 def meter_electrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter: readings, readings with null or zero voltage, readings with no value."""
     r = CampusTables(spark, tables_dir).readings.filter(F.col("meter_id").isNotNull())
-    return r.groupBy("meter_id", "building_id").agg(
+    return r.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("voltage").isNull() | (F.col("voltage") == 0)).alias("bad_voltage"),
         F.count_if(F.col("value").isNull()).alias("missing_value"),

@@ -28,22 +28,21 @@ FILE_COLUMNS = ["id", "building_id", "meter_id", "value", "event_time"]
 
 
 def read_json_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Reading records from JSON array files; records whose id or time does not parse are dropped."""
+    """Reading records from JSON array files; records whose id, time or value does not parse are dropped.
+
+    A null value parses: it is a gap for the cleaning to fill.
+    """
     raw = spark.read.schema(RECORD_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
     typed = raw.select(
         "id",
         "building_id",
         "meter_id",
-        F.col("value").try_cast("decimal(38,18)").alias("__v"),
+        F.round(F.col("value").try_cast("decimal(38,18)"), 2).try_cast("decimal(12,2)").alias("value"),
         wall_clock_time(F.col("event_time")).alias("event_time"),
-    ).select(
-        "id",
-        "building_id",
-        "meter_id",
-        F.round("__v", 2).try_cast("decimal(12,2)").alias("value"),
-        "event_time",
+        F.col("value").isNull().alias("__gap"),
     )
-    return typed.filter(F.col("id").isNotNull() & F.col("event_time").isNotNull())
+    parsed = F.col("id").isNotNull() & F.col("event_time").isNotNull() & (F.col("__gap") | F.col("value").isNotNull())
+    return typed.filter(parsed).drop("__gap")
 
 
 def anomaly_path(output_path: str) -> str:

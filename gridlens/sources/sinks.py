@@ -64,10 +64,6 @@ def replace_all(df: DataFrame, path: str, partition_col: str) -> None:
     writer.partitionBy(partition_col).parquet(path)
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
-
-
 def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

@@ -6,11 +6,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators import anomaly, listings
+from gridlens.operators import alerts, anomaly, listings
 from gridlens.operators.sequence import add_chunks, micros
 from gridlens.plans import daily
+from gridlens.sources import files, sinks
 from gridlens.sources import messages as msg
-from gridlens.sources import sinks
 from gridlens.streaming import ingest
 
 DAY = dt.datetime(2025, 4, 20, tzinfo=dt.timezone.utc)
@@ -85,6 +85,27 @@ def test_daily_table_follows_the_readings(spark, tmp_path):
     assert daily.daily_rollup_all(spark, str(tmp_path), out).count() == 1
 
 
+def test_lasting_breaches_do_not_depend_on_chunks(spark):
+    # Limit 10 for at least 300 seconds; building, seconds and value of made-up readings.
+    rules = spark.createDataFrame([(1, "B1", 10, "warning", None, 1), (2, "B2", 10, "critical", 60, 1), (3, "B3", 0, "info", 1, 1)], "rule_id long, building_id string, threshold_max int, severity string, duration_sec int, enabled int")
+    rules = rules.withColumn("threshold_max", F.col("threshold_max").cast("decimal(12,4)"))
+    values = [("B1", 100 * i, 11 + i % 3) for i in range(9)] + [("B1", 900, 10), ("B1", 1000, 12), ("B1", 1299, 12), ("B1", 1300, 9)]
+    values += [("B2", 0, 11), ("B2", 60, 20), ("B2", 61, None), ("B2", 70, 12), ("B3", 0, 50), ("B3", 99, 50)]
+    rows = [(i, b, DAY + dt.timedelta(seconds=s), v) for i, (b, s, v) in enumerate(values)]
+    readings = spark.createDataFrame(rows, "id long, building_id string, event_time timestamp, value int").withColumn("value", F.col("value").cast("decimal(12,2)"))
+    for size in (None, 1, 3):
+        found = alerts.sustained_breaches(readings, rules, rows_per_chunk=size).orderBy("first_id").collect()
+        assert [(r["first_id"], r["rule_id"], r["readings"], int(r["peak_value"])) for r in found] == [(0, 1, 9, 13), (13, 2, 3, 20)]
+
+
+def test_records_with_a_text_as_value_are_dropped(spark, tmp_path):
+    # Made-up records: a number, a gap, and a text that is no number.
+    records = [{"id": i, "building_id": "B1", "meter_id": "M1", "value": v, "event_time": "2025-04-20T10:00:00"} for i, v in enumerate((1.5, None, "abc"))]
+    (tmp_path / "records.json").write_text(json.dumps(records, indent=1))
+    found = files.read_json_readings(spark, str(tmp_path / "records.json")).orderBy("id").collect()
+    assert [(r["id"], r["value"] is None) for r in found] == [(0, False), (1, True)]
+
+
 def test_replacing_a_partition_with_nothing(spark, tmp_path):
     rows = spark.createDataFrame([(1, "2025-05-01 00:00:00")], "n int, window_end string")
     for df, expected in ((rows, 1), (rows.limit(0), 0)):
