@@ -1,17 +1,18 @@
 """Quality rules whose cutoffs come from labelled documents with a guaranteed error rate.
 
 Every rule compares one ratio of a document with a cutoff.  For each language,
-the strictest cutoff is taken whose rate of wrongly rejected good documents is
-below the limit with high confidence: an exact binomial test on all labelled
-good documents, corrected for the number of cutoffs tried.  A language with too
-few labels for a guarantee gets no cutoff, and its documents are judged by the
-fixed base rules alone.
+cutoffs are tightened as long as the rate of good documents that any rule rejects
+is below the limit with high confidence: an exact binomial test on all labelled
+good documents, corrected for all combinations of cutoffs, so that the choice may
+depend on the same documents.  A language with too few labels for a guarantee
+gets no cutoff, and its documents are judged by the fixed base rules alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -125,27 +126,51 @@ def _ratio(rule: str) -> Column:
     return F.col(top) / F.greatest(F.col(bottom), F.lit(1))
 
 
+def tightened(levels: np.ndarray, copies: np.ndarray, most: int) -> list[int]:
+    """For every rule the place of its cutoff, so that all together reject at most ``most`` good documents.
+
+    levels: for each kind of document and rule, how many of the rule's cutoffs
+    it exceeds.  copies: documents of each kind.  From no cutoffs on, the step
+    that rejects the fewest further documents comes next.  A place behind the
+    last cutoff means none.
+    """
+    places = [len(cutoffs) for _, cutoffs in RULES.values()]
+    rejected = np.zeros(len(levels), bool)
+    while any(places):
+        steps = [(int(copies[rejected | (levels[:, i] >= place)].sum()), i) for i, place in enumerate(places) if place]
+        total, i = min(steps)
+        if total > most:
+            break
+        rejected |= levels[:, i] >= places[i]
+        places[i] -= 1
+    return places
+
+
 def rule_cutoffs(counts: DataFrame, labels: DataFrame, limit: float = 0.05, doubt: float = 0.05) -> DataFrame:
-    """Cutoffs per language that reject at most ``limit`` of the good documents, wrong with probability ``doubt``.
+    """Cutoffs per language that together reject at most ``limit`` of the good documents, wrong with probability ``doubt``.
 
     counts: from quality_counts.  labels: doc_id and quality (1 = good); rows
     without either are left out.  Returns lang and one column per rule, null
-    where no cutoff has the guarantee.
+    where the rule has no cutoff; a language without any guarantee is left out.
     """
     good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("label_id")).distinct()
     known = counts.join(good, F.col("doc_id") == F.col("label_id"), "left_semi").withColumn("lang", F.coalesce("lang", F.lit("")))
-    tests = [(rule, cutoff) for rule, (_, cutoffs) in RULES.items() for cutoff in cutoffs]
-    sums = known.groupBy("lang").agg(F.count(F.lit(1)).alias("good"), *[F.sum((_ratio(rule) > cutoff).cast("long")).alias(f"over_{i}") for i, (rule, cutoff) in enumerate(tests)]).checkpoint()
-    strata = max(sums.count(), 1)
-    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"over_{i}").alias("over")) for i, (rule, cutoff) in enumerate(tests)])
-    tried = sums.select("lang", "good", F.inline(listed))
-
-    @F.pandas_udf("double")
-    def chance(over: pd.Series, good: pd.Series) -> pd.Series:
-        return pd.Series([binomial_at_most(int(k), int(n), limit / len(RULES)) for k, n in zip(over, good, strict=True)], dtype=float)
-
-    safe = tried.where(chance("over", "good") <= doubt / (len(tests) * strata))
-    return safe.groupBy("lang").agg(*[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES])
+    exceeded = [reduce(Column.__add__, [(_ratio(rule) > x).cast("long") for x in cutoffs]).alias(rule) for rule, (_, cutoffs) in RULES.items()]
+    kinds = known.select("lang", *exceeded).groupBy("lang", *RULES).agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    strata = max(kinds.select("lang").distinct().count(), 1)
+    chance = doubt / (math.prod(len(cutoffs) + 1 for _, cutoffs in RULES.values()) * strata)
+
+    def choose(kinds: pd.DataFrame) -> pd.DataFrame:
+        total, most = int(kinds["copies"].sum()), -1
+        while binomial_at_most(most + 1, total, limit) <= chance:
+            most += 1
+        if most < 0:
+            return pd.DataFrame(columns=["lang", *RULES])
+        places = tightened(kinds[list(RULES)].to_numpy(), kinds["copies"].to_numpy(), most)
+        chosen = [cutoffs[place] if place < len(cutoffs) else None for place, (_, cutoffs) in zip(places, RULES.values(), strict=True)]
+        return pd.DataFrame([[kinds["lang"].iloc[0], *chosen]], columns=["lang", *RULES])
+
+    return kinds.groupBy("lang").applyInPandas(choose, "lang string, " + ", ".join(f"{rule} double" for rule in RULES))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.05, doubt: float = 0.05) -> DataFrame:
