@@ -37,11 +37,11 @@ def _encoding(path: str):
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in set(plain)]
     letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {x["content"] for x in spec["added_tokens"]}
+    special = {x["content"]: x["id"] for x in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    ends = np.zeros(max(ranks.values()) + 2, bool)
+    ends = np.zeros(max(*ranks.values(), *special.values()) + 2, bool)
     ends[[i for token, i in ranks.items() if token.rstrip(b"\"')").endswith((b".", b"!", b"?", b"\n"))]] = True
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special), ends
 
 
 def plan_cuts(cuts: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     one row per piece of a document: doc_id, start (tokens of the document
     before it), length, ids (little-endian 32-bit), doc_tokens, sequence_id and
     offset in the sequence.  Every partition of docs is packed by itself, in its
-    order; markers of special tokens inside a text are plain text.
+    order; a special token written out in a text gets its own id.
     """
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -143,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_ordinary(text.as_py() or "")
+                ids = encoding.encode(text.as_py() or "", allowed_special="all")
                 ids.append(end_id)
                 stream.add(doc_id, np.array(ids, "<u4"))
                 if stream.size >= CHUNK * length:
