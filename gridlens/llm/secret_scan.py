@@ -12,10 +12,12 @@ import base64
 import re
 import zlib
 from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import accumulate, chain
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _LINE = re.compile(r"[^\n]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# The same broken into lines, as mail does it: every further line holds nothing else.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++(?=={0,2}[\x20\t]*+(?:\r?\n|\Z)))++={0,2}")
+_BREAK = re.compile(r"\r?\n")
 _PIECE, _OVERLAP = 1 << 23, 1 << 16  # compressed data is read in pieces that overlap
 
 
@@ -68,14 +73,6 @@ def _escaped(layer: Layer, name: str, code: re.Pattern, read: Callable[[str], by
             yield Layer("".join(parts), f"{layer.path}/{name}", lambda a, b, s=starts: layer.place(s[a], max(s[b], s[b - 1] + 1)))
 
 
-def _printable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text.strip() and all(c.isprintable() or c in "\t\n\r" for c in text) else None
-
-
 def _inflated(data: bytes) -> Iterator[str]:
     """Decompress zlib or gzip data piece by piece."""
     stream, carry = zlib.decompressobj(47), b""
@@ -88,22 +85,39 @@ def _inflated(data: bytes) -> Iterator[str]:
 
 
 def _packed(layer: Layer) -> Iterator[Layer]:
-    for m in _BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    """Decode base64: each line by itself, since it may be complete, and lines that follow each other as one."""
+    for m in chain(_BASE64.finditer(layer.text), _WRAPPED.finditer(layer.text)):
+        breaks = [(x.start(), x.end() - x.start()) for x in _BREAK.finditer(m[0])]
+        body = _BREAK.sub("", m[0]).rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
-            continue
+            if not breaks:
+                continue
+            body = body[:-1]  # a word on the line below was taken for the end
         data = base64.b64decode(body + "=" * (-len(body) % 4))
         if data[:2] == b"\x1f\x8b" or data[0] & 0x0F == 8 and int.from_bytes(data[:2]) % 31 == 0:
             for text in _inflated(data):
                 yield Layer(text, f"{layer.path}/base64/compressed", lambda a, b, m=m: layer.place(*m.span()))
-        if text := _printable(data):
-            sizes = None if text.isascii() else np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
+        text = data.decode(errors="surrogateescape")  # bytes that are no text stay one character each
+        yield Layer(text, f"{layer.path}/base64", _base64_place(layer, m, breaks, text))
+
+
+def _base64_place(layer: Layer, m: re.Match, breaks: list[tuple[int, int]], text: str) -> Callable[[int, int], tuple[int, int]]:
+    """Map spans of decoded text to the base64 characters that hold them."""
+    # Characters of base64 before each line break, and those of the breaks up to and including it.
+    skipped = list(accumulate((n for _, n in breaks), initial=0))
+    before = [at - n for (at, _), n in zip(breaks, skipped, strict=False)]
+
+    @cache
+    def sizes() -> list[int]:
+        return list(accumulate((len(c.encode(errors="surrogateescape")) for c in text), initial=0))
 
-            def place(a: int, b: int, m: re.Match = m, sizes: list[int] | None = sizes) -> tuple[int, int]:
-                a, b = (sizes[a], sizes[b]) if sizes else (a, b)
-                return layer.place(m.start() + a * 4 // 3, min(m.start() - (-b * 4 // 3), m.end()))
+    def place(a: int, b: int) -> tuple[int, int]:
+        if not text.isascii():
+            a, b = sizes()[a], sizes()[b]
+        first, last = a * 4 // 3, -(-b * 4 // 3)
+        return layer.place(m.start() + first + skipped[bisect_right(before, first)], min(m.start() + last + skipped[bisect_left(before, last)], m.end()))
 
-            yield Layer(text, f"{layer.path}/base64", place)
+    return place
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
