@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.corpus import table
 from gridlens.llm.fuzzy_lines import remove_fuzzy_lines
+from gridlens.llm.item_search import search_items
 from gridlens.llm.main_text import extract_main_text
+from gridlens.llm.merkle import fold, merkle_manifest, row_hash
 from gridlens.llm.mixing import count_words, cycled_weights, mix_sources
 from gridlens.llm.near_duplicates import near_duplicate_groups
 from gridlens.llm.near_vectors import near_vector_groups
 from gridlens.llm.packing import pack_documents
+from gridlens.llm.pieces import encode_pieces
 from gridlens.llm.quality_rules import judge_quality
 from gridlens.llm.repeated_bytes import remove_repeated_bytes
 from gridlens.llm.repeated_sentences import remove_repeated_sentences
@@ -83,3 +86,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document for a mix of half again the corpus's size, sources weighing 5, 2, 1 in turn."""
     sized = count_words(table(spark, tables_dir, "documents"))
     return mix_sources(sized, cycled_weights(sized, [5, 2, 1]), share=1.5, most=2)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as counts and digests."""
+    encoded = encode_pieces(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_items(table(spark, tables_dir, "benchmark"), table(spark, tables_dir, "documents"), k=20)
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by source, and which documents still verify after half of them lost their line breaks.
+
+    The proofs are made from the documents as they are.  Documents whose id has
+    an even CRC-32 are then checked without the line breaks in their text.
+    """
+
+    def leaf(text):
+        return row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    docs = table(spark, tables_dir, "documents")
+    rows = docs.select(F.col("source").cast("string").alias("group"), F.col("doc_id").cast("long").alias("key"), leaf(F.col("text")).alias("leaf"), leaf(changed).alias("note"))
+    beside = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    found = merkle_manifest(rows).withColumn("folded_root", fold(F.col("note"), F.col("path")))
+    return found.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
