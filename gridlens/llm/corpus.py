@@ -21,6 +21,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """The same as stored, with the rows of each key kept together, so that a join or grouping by it need not move them."""
+    spark, name = df.sparkSession, f"{key}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", f"{checkpoint_dir(spark)}/{name}").option("compression", "zstd").saveAsTable(name)
+    out = spark.table(name)
+    spark.sql(f"drop table {name}")  # from the catalog only; the files stay
+    return out
+
+
 BROADCAST_VALUES = 1_000_000  # rows and list items together: below 100 MB
 
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.corpus import stored
+from gridlens.llm.corpus import bucketed
 
 SLICE_CHARS = 1 << 24  # text of one slice; a longer document is a slice of its own
 BUCKETS = 1024  # groups of words; a task holds the distinct words of one at a time
@@ -54,16 +54,20 @@ def _packed(codes: np.ndarray) -> bytes:
     return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n).T.copy().view("<i4").reshape(n)
+def _unpacked(data: bytes) -> np.ndarray:
+    with pa.input_stream(pa.py_buffer(data), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(-1)
 
 
-_SLICES = "slice long, doc_ids array<long>, sizes array<int>, codes binary, bucket int, words array<string>"
+_SLICES = "slice long, doc_ids array<long>, sizes array<int>, codes binary, bucket int, words string"
 
 
 def _slices(docs: DataFrame, model: str) -> DataFrame:
-    """One row per slice with its documents, and one per slice and bucket with distinct words in the order of the codes."""
-    schema = pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("bucket", pa.int32()), ("words", pa.list_(pa.string()))])
+    """One row per slice with its documents, and one per slice and bucket with distinct words in the order of the codes.
+
+    The words are joined by markers, which no text holds any more.
+    """
+    schema = pa.schema([("slice", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("bucket", pa.int32()), ("words", pa.string())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prefix = " " if _processors(model)[2] else ""
@@ -78,7 +82,7 @@ def _slices(docs: DataFrame, model: str) -> DataFrame:
             moved[order] = np.arange(len(words))
             codes = moved[np.concatenate(parts)]
             found, first = np.unique(buckets[order], return_index=True)
-            lists = [[words[i] for i in own] for own in np.split(order, first[1:])] if len(words) else []
+            lists = [MARKER.join(words[i] for i in own) for own in np.split(order, first[1:])] if len(words) else []
             head = [next(names), doc_ids, [len(x) for x in parts], _packed(codes), None, None]
             tail = [[head[0], None, None, None, int(b), own] for b, own in zip(found, lists, strict=True)]
             return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(head, *tail, strict=True), schema.types, strict=True)], schema=schema)
@@ -100,25 +104,25 @@ def _slices(docs: DataFrame, model: str) -> DataFrame:
 
 
 def _segmented(words: DataFrame, model: str) -> DataFrame:
-    """slice, bucket and the ids of all its words one after another, with each word's number of ids."""
+    """slice, bucket, the ids of all its words one after another, and each word's number of ids."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, bucket, known = _processors(model)[1].encode, None, {}
         for batch in batches:
             ids, sizes = [], []
             for own, words in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                words = words.as_py()
+                words = words.as_py().split(MARKER)
                 if own != bucket:
                     bucket, known = own, {}
                 new = [w for w in words if w not in known]
                 known.update(zip(new, encode(new, num_threads=1), strict=True))
                 found = [known[w] for w in words]
-                ids.append(list(chain.from_iterable(found)))
-                sizes.append(list(map(len, found)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32())), pa.array(sizes, pa.list_(pa.int32()))], ["slice", "bucket", "ids", "sizes"])
+                sizes.append(_packed(np.fromiter(map(len, found), np.int32, len(found))))
+                ids.append(_packed(np.fromiter(chain.from_iterable(found), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary()), pa.array(sizes, pa.binary())], ["slice", "bucket", "ids", "sizes"])
 
     dealt = words.select("slice", "bucket", "words").repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(segment, "slice long, bucket int, ids array<int>, sizes array<int>")
+    return dealt.mapInArrow(segment, "slice long, bucket int, ids binary, sizes binary")
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -129,21 +133,20 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     no ids and decodes to an empty text.  Every row is encoded by itself, also
     when ids or texts repeat or doc_id is null.
     """
-    slices = stored(_slices(docs, model), "slices")
+    slices = bucketed(_slices(docs, model), "slice")
     words = _segmented(slices.where("words is not null"), model)
     texts = slices.where("codes is not null").select("slice", "doc_ids", "sizes", "codes")
 
     def place(documents: pa.Table, words: pa.Table) -> pa.Table:
         decode = _processors(model)[0].decode
-        words = words.sort_by("bucket").combine_chunks()
-        ids = words["ids"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        sizes = words["sizes"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        words = words.sort_by("bucket")
+        ids, sizes = (np.concatenate([np.zeros(0, np.int32), *map(_unpacked, words[name].to_pylist())]) for name in ("ids", "sizes"))
         begins = np.cumsum(sizes) - sizes
         out = []
         for row in documents.to_batches():
             for doc_ids, lengths, codes in zip(row["doc_ids"], row["sizes"], row["codes"], strict=True):
                 lengths = lengths.values.to_numpy(zero_copy_only=False)
-                codes, ends = _unpacked(codes.as_py(), int(lengths.sum())), np.cumsum(lengths)
+                codes, ends = _unpacked(codes.as_py()), np.cumsum(lengths)
                 for doc_id, begin, end in zip(doc_ids.values.to_pylist(), ends - lengths, ends, strict=True):
                     own = codes[begin:end]
                     n = sizes[own]
