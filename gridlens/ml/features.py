@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridlens.catalog import as_of_text, ts_lit
 from gridlens.functions import labels
 from gridlens.functions.timefmt import hour_of_day_label, since, weekday_monday0
+from gridlens.operators.joins import one_row_join
 
 FEATURES = list(labels.FEATURES)
 PER_HOUR = 20
@@ -56,20 +57,51 @@ def training_history(readings: DataFrame, as_of, building_id: str | None = None,
     )
 
 
-def capped_sample(history: DataFrame, per_hour: int = PER_HOUR, seed: int = SEED) -> DataFrame:
-    """At most ``per_hour`` rows per (building, hour of day), chosen by a seeded hash of the id.
+def capped_sample(history: DataFrame, per_hour: int = PER_HOUR, seed: int = SEED, keys: tuple[str, ...] = ()) -> DataFrame:
+    """At most ``per_hour`` rows per (building, hour of day) and further keys, chosen by a seeded hash of the id.
 
     ``row_number() <= n`` lets Spark keep only the n best rows per group in
     every task before the shuffle, so even the busiest building sends at
     most n rows per hour and task across the network.
     """
-    w = Window.partitionBy("building_id", "hour").orderBy(F.xxhash64("id", F.lit(seed)), "id")
+    w = Window.partitionBy(*keys, "building_id", "hour").orderBy(F.xxhash64("id", F.lit(seed)), "id")
     return history.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= per_hour).drop("__rn")
 
 
-def training_set(capped: DataFrame, supplement: DataFrame, building_id: str | None = None) -> DataFrame:
+def past_origins(spark: SparkSession, as_of, days: int) -> DataFrame:
+    """origin: the points in time 1 to ``days`` days before as_of."""
+    return spark.range(1, days + 1).select((ts_lit(as_of) - F.make_dt_interval(F.col("id").cast("int"))).alias("origin"))
+
+
+def capped_samples_at(readings: DataFrame, as_of, days: int, history_days: int = 60, seed: int = SEED) -> DataFrame:
+    """The capped sample of every building as it stood at each past origin, in one pass over the readings.
+
+    Sampled rows come first in the order of a hash.  Whatever days an origin
+    looks back on, its sample lies among the first rows of each single day, so
+    only those are dealt out to the origins.
+    """
+    at = ts_lit(as_of)
+    rows = training_history(readings, as_of, days=history_days + days).filter(F.col("event_time") < at)
+    # Full days before as_of; an origin d days back sees the days d to d + history_days - 1.
+    age = F.floor((F.unix_micros(at) - 1 - F.unix_micros("event_time")) / 86_400_000_000).cast("int")
+    daily = capped_sample(rows.withColumn("age", age), seed=seed, keys=("age",))
+    back = F.sequence(F.greatest(F.lit(1), F.col("age") - history_days + 1), F.least(F.lit(int(days)), F.col("age")))
+    seen = daily.filter("age >= 1").withColumn("back", F.explode(back)).withColumn("origin", at - F.make_dt_interval(F.col("back")))
+    return capped_sample(seen, seed=seed, keys=("origin",)).drop("age", "back")
+
+
+def horizons_at(origins: DataFrame, hours: int = 24) -> DataFrame:
+    """The next hours after each origin: origin, step, label, hour and weekday."""
+    steps = origins.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    ts = F.col("origin") + F.make_dt_interval(F.lit(0), F.col("step"))
+    return steps.select("origin", "step", hour_of_day_label(ts).alias("label"), F.hour(ts).alias("hour"), weekday_monday0(ts).alias("weekday"))
+
+
+def training_set(capped: DataFrame, supplement: DataFrame, building_id: str | None = None, origins: DataFrame | None = None) -> DataFrame:
     """Capped real rows (source real) plus the building's supplementary rows (source supplement).
 
+    With ``origins``, capped rows belong to one each, and supplementary rows to all.
+
     Supplementary rows get negative row ids, numbered per building in a fixed
     order, so that every row has an identity for the split.
     """
@@ -83,7 +115,11 @@ def training_set(capped: DataFrame, supplement: DataFrame, building_id: str | No
         F.col("weekday").cast("int"),
         F.col("value").cast("double"),
     )
+    keys = [] if origins is None else ["origin"]
+    if origins is not None:
+        sup = one_row_join(sup, origins.agg(F.collect_list("origin").alias("origins"))).withColumn("origin", F.explode("origins")).drop("origins")
     real = capped.select(
+        *keys,
         F.col("id").alias("row_id"),
         "building_id",
         F.lit("real").alias("source"),
@@ -98,10 +134,11 @@ def training_set(capped: DataFrame, supplement: DataFrame, building_id: str | No
 def with_split(rows: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Hold out the given share of each building's rows, in the order of a seeded hash: fixed for fixed input.
 
-    A building's only row is for training.
+    A building's only row is for training.  Rows with an origin are held out for each one apart.
     """
-    place = F.row_number().over(Window.partitionBy("building_id").orderBy(F.xxhash64("building_id", "row_id", F.lit(seed)), "row_id", "source"))
-    total = F.count(F.lit(1)).over(Window.partitionBy("building_id"))
+    group = [name for name in ("origin", "building_id") if name in rows.columns]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("building_id", "row_id", F.lit(seed)), "row_id", "source"))
+    total = F.count(F.lit(1)).over(Window.partitionBy(*group))
     return rows.withColumn("part", F.when(place <= F.least(F.ceil(total * test_fraction), total - 1), "test").otherwise("train"))
 
 

@@ -1,101 +1,231 @@
-"""Forecast models of one building with spark.ml: ridge and random forest.
-
-Ridge: least squares with an unpenalised intercept and penalty
-``alpha * sum(coef^2)``.  spark.ml's normal-equation solver scales the label
-by its (population) standard deviation and divides the regularisation by the
-row count, so ``regParam = alpha * std_pop(y) / n`` gives exactly that
-objective with unscaled features.
-
-Forest: 100 trees, at least 10 rows per leaf, depth up to spark.ml's limit
-of 30, all features considered at each split, seed 42.
+"""Forecast models of many groups at once: ridge and random forest, as DataFrame expressions.
+
+All four features follow from the hour and from whether the day is a weekend.  A
+group's training rows therefore fall into 48 time slots, and a model is the load
+that it gives each slot.  One building, all buildings, or every building at
+several points in time are fitted by the same functions; ``keys`` name the
+columns that tell the groups apart, and groups are never mixed.
+
+Ridge: least squares with an unpenalised intercept and the penalty
+``alpha * sum(coef^2)``, solved from grouped sums.
+
+Forest: 100 trees on bootstrap samples, at least 10 rows per leaf, no other limit
+of depth, every feature tried at each split.  A tree starts as one leaf that
+holds all slots, and each step cuts every leaf where that lowers the squared
+error most.  Values are summed as whole millionths, so that the result does not
+depend on the order of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import labels
 from gridlens.functions.numeric import clip0, round_double
-from gridlens.ml.features import FEATURES
+from gridlens.ml.features import FEATURES, SEED
 
 RIDGE_ALPHA = 1.0
 FOREST_TREES = 100
 FOREST_MIN_LEAF = 10
-FOREST_MAX_DEPTH = 30
-FOREST_SEED = 42
-
-
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features")
-
-
-def fit_ridge(train: DataFrame, alpha: float = RIDGE_ALPHA) -> PipelineModel:
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("value").alias("sd")).first()
-    n, sd = int(stats["n"]), float(stats["sd"] or 0.0)
-    reg = alpha * sd / n if n and sd > 0 else 0.0
-    lr = LinearRegression(
-        featuresCol="features",
-        labelCol="value",
-        predictionCol="prediction",
-        regParam=reg,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        solver="normal",
-    )
-    return Pipeline(stages=[_assembler(), lr]).fit(train)
-
-
-def fit_forest(train: DataFrame, seed: int = FOREST_SEED) -> PipelineModel:
-    rf = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="value",
-        predictionCol="prediction",
-        numTrees=FOREST_TREES,
-        maxDepth=FOREST_MAX_DEPTH,
-        minInstancesPerNode=FOREST_MIN_LEAF,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-    )
-    return Pipeline(stages=[_assembler(), rf]).fit(train)
-
-
-def predict(model: PipelineModel, frame: DataFrame, name: str) -> DataFrame:
-    """Model value at each row, clipped at 0 and rounded to 2 decimals, as ``name``."""
-    scored = model.transform(frame)
-    return scored.withColumn(name, round_double(clip0("prediction"), 2)).drop("features", "prediction")
-
-
-def metrics(model: PipelineModel, test: DataFrame, name: str) -> DataFrame:
-    """Held-out mean absolute error (2 decimals) and R^2 around the held-out mean (4 decimals).
-
-    The squared-deviation sum is ``n * var_pop(y)``, accumulated in the same
-    single aggregate pass as the errors.
+
+UNIT = 1_000_000
+SLOTS = range(48)  # hour of day, on weekends plus 24
+
+
+def slot(hour: Column, weekday: Column) -> Column:
+    """The time slot of an hour and weekday (Monday = 0)."""
+    return (hour + F.when(weekday >= 5, 24).otherwise(0)).cast("int")
+
+
+def _features(at: int) -> dict[str, float]:
+    """The feature values of a slot."""
+    hour, angle = at % 24, 2 * math.pi * (at % 24) / 24
+    daytime = labels.PEAK_START <= hour < labels.PEAK_END
+    return {"is_daytime": float(daytime), "is_weekend": float(at >= 24), "hour_sin": math.sin(angle), "hour_cos": math.cos(angle)}
+
+
+def _feature(name: str) -> Column:
+    """A feature as a function of the column ``slot``."""
+    return F.array(*[F.lit(_features(at)[name]) for at in SLOTS])[F.col("slot")]
+
+
+def _in_slots(train: DataFrame, keys: list[str], weight: Column) -> DataFrame:
+    """Rows and their sum of values (in units) for each group and slot, rows counted ``weight`` times."""
+    value = F.round(F.col("value") * UNIT).cast("long")
+    return train.groupBy(*keys, slot(F.col("hour"), F.col("weekday")).alias("slot")).agg(F.sum(weight).alias("n"), F.sum(weight * value).alias("s"))
+
+
+def fit_ridge(train: DataFrame, keys: list[str], alpha: float = RIDGE_ALPHA) -> DataFrame:
+    """The keys, intercept and one coefficient column per feature, for each group of rows (hour, weekday, value)."""
+    rows = _in_slots(train, keys, F.lit(1)).select(*keys, F.col("n").cast("double"), (F.col("s") / UNIT).alias("s"), *[_feature(name).alias(name) for name in FEATURES])
+    size = range(len(FEATURES))
+    sums = [F.sum("n").alias("n"), F.sum("s").alias("s")]
+    sums += [F.sum(F.col("n") * F.col(x)).alias(f"m{i}") for i, x in enumerate(FEATURES)]
+    sums += [F.sum(F.col("s") * F.col(x)).alias(f"b{i}") for i, x in enumerate(FEATURES)]
+    sums += [F.sum(F.col("n") * F.col(x) * F.col(y)).alias(f"a{i}{j}") for i, x in enumerate(FEATURES) for j, y in enumerate(FEATURES)]
+    state = rows.groupBy(*keys).agg(*sums)
+    # Around the means the intercept drops out; the penalty makes the rest solvable without exchanging rows.
+    centred = {f"b{i}": F.col(f"b{i}") - F.col(f"m{i}") * F.col("s") / F.col("n") for i in size}
+    centred |= {f"a{i}{j}": F.col(f"a{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}") / F.col("n") + (alpha if i == j else 0.0) for i in size for j in size}
+    state = state.withColumns(centred)
+    for k in size:
+        others = [i for i in size if i != k]
+        factor = {i: F.col(f"a{i}{k}") / F.col(f"a{k}{k}") for i in others}
+        step = {f"b{i}": F.col(f"b{i}") - factor[i] * F.col(f"b{k}") for i in others}
+        step |= {f"a{i}{j}": F.col(f"a{i}{j}") - factor[i] * F.col(f"a{k}{j}") for i in others for j in size if j > k}
+        state = state.withColumns(step)
+    coefficients = {name: F.col(f"b{i}") / F.col(f"a{i}{i}") for i, name in enumerate(FEATURES)}
+    moved = sum((coefficients[name] * F.col(f"m{i}") for i, name in enumerate(FEATURES)), F.lit(0.0))
+    return state.select(*keys, ((F.col("s") - moved) / F.col("n")).alias("intercept"), *[c.alias(name) for name, c in coefficients.items()])
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cuts() -> Column:
+    """Every way to cut the slots in two by one feature: the feature's number, and the slots on the left as bits."""
+    found = []
+    for i, name in enumerate(FEATURES):
+        values = [round(_features(at)[name], 9) for at in SLOTS]
+        for most in sorted(set(values))[:-1]:
+            found.append(F.struct(F.lit(i).alias("feature"), F.lit(sum(1 << at for at in SLOTS if values[at] <= most)).cast("long").alias("left")))
+    return F.array(*found)
+
+
+_NO_GAINS = [0.0] * len(FEATURES)
+
+
+def _leaf(held: Column, slots: Column, n: Column, s: Column, is_open: Column, gains: Column) -> Column:
+    """A leaf: its slots as bits, the slots with their sums, its own sums, and the error removed so far per feature."""
+    return F.struct(held.alias("held"), slots.alias("slots"), n.alias("n"), s.alias("s"), is_open.alias("open"), gains.alias("gains"))
+
+
+def _split(leaf: Column, min_leaf: int) -> Column:
+    """The two halves of an open leaf, or the leaf itself, closed, if no cut is possible or of use."""
+
+    def sums(left: Column) -> Column:
+        def add(total: Column, x: Column) -> Column:
+            inside = F.getbit(left, x["slot"]) == 1
+            return F.when(inside, F.struct((total["n"] + x["n"]).alias("n"), (total["s"] + x["s"]).alias("s"))).otherwise(total)
+
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("s"))
+        return F.struct(left.alias("left"), F.aggregate(leaf["slots"], start, add).alias("sums"))
+
+    def square(s: Column, n: Column) -> Column:
+        return (s / UNIT) * (s / UNIT) / n
+
+    def rated(cut: Column) -> Column:
+        n, s = cut["sums"]["n"], cut["sums"]["s"]
+        gain = square(s, n) + square(leaf["s"] - s, leaf["n"] - n) - square(leaf["s"], leaf["n"])
+        return F.struct(gain.alias("gain"), cut["left"].alias("left"), n.alias("n"), s.alias("s"))
+
+    def half(best: Column, bit: int, n: Column, s: Column, gains: Column) -> Column:
+        held = best["left"] if bit else leaf["held"].bitwiseXOR(best["left"])
+        return _leaf(held, F.filter(leaf["slots"], lambda x: F.getbit(best["left"], x["slot"]) == bit), n, s, n >= 2 * min_leaf, gains)
+
+    def halves(best: Column) -> Column:
+        feature = F.filter(_cuts(), lambda cut: cut["left"].bitwiseAND(leaf["held"]) == best["left"])[0]["feature"]
+        gains = _let(feature, lambda own: F.array(*[leaf["gains"][i] + F.when(own == i, best["gain"]).otherwise(0.0) for i in range(len(FEATURES))]))
+        none = F.array(*map(F.lit, _NO_GAINS))
+        pair = F.array(half(best, 1, best["n"], best["s"], gains), half(best, 0, leaf["n"] - best["n"], leaf["s"] - best["s"], none))
+        useful = best["gain"] > 1e-12 * square(leaf["s"], leaf["n"])
+        return F.when(useful, pair).otherwise(F.array(_leaf(leaf["held"], leaf["slots"], leaf["n"], leaf["s"], F.lit(False), leaf["gains"])))
+
+    # Inside a leaf many cuts part the slots alike; each way is tried once.
+    ways = F.array_distinct(F.transform(_cuts(), lambda cut: cut["left"].bitwiseAND(leaf["held"])))
+    possible = F.filter(F.transform(ways, sums), lambda c: (c["sums"]["n"] >= min_leaf) & (leaf["n"] - c["sums"]["n"] >= min_leaf))
+    return _let(F.array_max(F.transform(possible, rated)), halves)
+
+
+def _poisson(uniform: Column) -> Column:
+    """How often a bootstrap sample draws a row: a count with mean 1 from a uniform number."""
+    below, times = 0.0, F.lit(0)
+    for k in range(9):
+        below += math.exp(-1) / math.factorial(k)
+        times = times + (uniform >= below).cast("int")
+    return times
+
+
+def fit_forest(train: DataFrame, keys: list[str], trees: int = FOREST_TREES, min_leaf: int = FOREST_MIN_LEAF, seed: int = SEED) -> DataFrame:
+    """The leaves of each group's trees: keys, tree, slots, value and gains (error removed by the leaf's splits, per feature).
+
+    train: building_id, row_id, hour, weekday and value besides the keys.  A
+    row is drawn equally often in every group that holds it.
+    """
+    # Few bytes, much work: a fixed number of partitions keeps Spark from merging them.
+    spark = train.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    drawn = train.repartition(parts, *keys).withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    uniform = F.pmod(F.xxhash64("building_id", "row_id", "tree", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    sums = _in_slots(drawn.withColumn("times", _poisson(uniform)).where("times > 0"), [*keys, "tree"], F.col("times"))
+    held = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("n", "s"))))
+    roots = sums.groupBy(*keys, "tree").agg(held.alias("held"), F.sum("n").alias("n"), F.sum("s").alias("s"))
+    roots = roots.repartition(parts, *keys, "tree")
+
+    def filled(at: Column) -> Column:
+        own = F.col("held")[at]
+        return F.struct(at.cast("int").alias("slot"), F.coalesce(own["n"], F.lit(0)).alias("n"), F.coalesce(own["s"], F.lit(0)).alias("s"))
+
+    slots = F.transform(F.array(*map(F.lit, SLOTS)), filled)
+    root = F.array(_leaf(F.lit((1 << len(SLOTS)) - 1), slots, F.col("n"), F.col("s"), F.lit(True), F.array(*map(F.lit, _NO_GAINS))))
+
+    def step(leaves: Column, _: Column) -> Column:
+        return F.flatten(F.transform(leaves, lambda leaf: F.when(leaf["open"], _split(leaf, min_leaf)).otherwise(F.array(leaf))))
+
+    # Every cut separates two slots, so a tree is at most as deep as there are slots.
+    grown = roots.select(*keys, "tree", F.explode(F.aggregate(F.array(*map(F.lit, SLOTS)), root, step)).alias("leaf"))
+    value = F.col("leaf.s") / F.col("leaf.n") / UNIT
+    return grown.select(*keys, "tree", F.transform("leaf.slots", lambda x: x["slot"]).alias("slots"), value.alias("value"), "leaf.gains")
+
+
+def slot_values(ridge: DataFrame, leaves: DataFrame, keys: list[str]) -> DataFrame:
+    """keys, slot, ridge and forest: what the two models of each group give for every slot."""
+    units = F.round(F.col("value") * UNIT).cast("long")
+    forest = leaves.select(*keys, F.explode("slots").alias("slot"), units.alias("units")).groupBy(*keys, "slot").agg((F.sum("units") / F.count("units") / UNIT).alias("forest"))
+    linear = F.col("intercept") + sum((F.col(name) * _feature(name) for name in FEATURES), F.lit(0.0))
+    return forest.join(ridge, keys).select(*keys, "slot", linear.alias("ridge"), "forest")
+
+
+def forecasts(values: DataFrame, horizon: DataFrame, keys: list[str]) -> DataFrame:
+    """keys, step, label and both forecasts, at least 0, for every hour of the horizon (step, label, hour, weekday and any of the keys)."""
+    steps = horizon.withColumn("slot", slot(F.col("hour"), F.col("weekday"))).drop("hour", "weekday")
+    on = ["slot", *[key for key in keys if key in horizon.columns]]
+    both = [round_double(clip0(model), 2).alias(f"predicted_{model}") for model in ("ridge", "forest")]
+    return values.join(F.broadcast(steps), on).select(*keys, "step", "label", *both)
+
+
+def metrics(values: DataFrame, training: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and model: held-out mean absolute error, R^2 around the held-out mean, and row counts.
+
+    training: rows with source and part.  Without held-out rows the errors are null.
     """
-    scored = model.transform(test)
-    err = F.col("prediction") - F.col("value")
-    agg = scored.agg(
-        F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("sse"),
-        (F.var_pop("value") * F.count(F.lit(1))).alias("sst"),
-    )
-    r2 = F.when(F.col("sst") > 0, F.lit(1.0) - F.col("sse") / F.col("sst"))
-    return agg.select(
-        F.lit(name).alias("model"),
-        round_double("mae", 2).alias("mae"),
-        round_double(r2, 4).alias("r2"),
-    )
-
-
-def importances(model: PipelineModel) -> list[tuple[str, str, float]]:
-    """(feature, label, share of impurity decrease) of the forest, largest first."""
-    forest = model.stages[-1]
-    vec = forest.featureImportances.toArray()
-    rows = [(f, labels.FEATURE_LABELS[f], float(v)) for f, v in zip(FEATURES, vec)]
-    return sorted(rows, key=lambda r: (-round(r[2], 4), r[0]))
+    rows = training.withColumn("slot", slot(F.col("hour"), F.col("weekday"))).join(values, [*keys, "slot"])
+    held_out = F.col("part") == "test"
+    measures = [F.count_if(~held_out).alias("train_rows"), F.count_if(held_out).alias("test_rows")]
+    measures += [F.count_if(F.col("source") == source).alias(source) for source in ("real", "supplement")]
+    measures.append((F.var_pop(F.when(held_out, F.col("value"))) * F.count_if(held_out)).alias("spread"))
+    for model in ("ridge", "forest"):
+        error = F.when(held_out, F.col(model) - F.col("value"))
+        measures += [F.avg(F.abs(error)).alias(f"{model}_mae"), F.sum(error * error).alias(f"{model}_sse")]
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(f"{m}_mae").alias("mae"), F.col(f"{m}_sse").alias("sse")) for m in ("ridge", "forest")])
+    found = rows.groupBy(*keys).agg(*measures).withColumn("m", F.explode(models))
+    r2 = F.when(F.col("spread") > 0, 1 - F.try_divide(F.col("m.sse"), F.col("spread")))
+    source = F.format_string("%d real rows + %d supplementary rows", "real", "supplement")
+    return found.select(*keys, "m.model", round_double("m.mae", 2).alias("mae"), round_double(r2, 4).alias("r2"), "train_rows", "test_rows", source.alias("data_source"))
+
+
+def importances(leaves: DataFrame, keys: list[str]) -> DataFrame:
+    """keys, feature, label and importance: each feature's share of the error that the forest's splits removed."""
+    # Whole units keep the sums free of the order of the rows.
+    gains = [F.sum(F.col("gains")[i].cast("decimal(38,3)")).alias(name) for i, name in enumerate(FEATURES)]
+    total = sum((F.col(name) for name in FEATURES), F.lit(0))
+    rows = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(labels.FEATURE_LABELS[name]).alias("label"), F.col(name).alias("gain")) for name in FEATURES])
+    found = leaves.groupBy(*keys).agg(*gains).select(*keys, total.alias("total"), F.explode(rows).alias("f"))
+    share = F.coalesce(F.try_divide(F.col("f.gain").cast("double"), F.col("total").cast("double")), F.lit(0.0))
+    return found.select(*keys, "f.feature", "f.label", round_double(share, 4).alias("importance"))

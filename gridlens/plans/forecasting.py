@@ -1,10 +1,10 @@
-"""Forecast jobs: training inputs, the two models of one building, and all buildings at once.
+"""Forecast jobs: training inputs, the two models of one building, of all buildings, and their replay for past days.
 
-A run is identified by (building, as_of).  Its training set is written once
-as a table (cutting the lineage of the random sample and split), the fitted
-spark.ml pipelines are saved beside it and reused by every later job for the
-same building and as_of, and the held-out metrics and feature importances of
-the fit are written as side tables.
+A run is identified by (building, as_of).  Its training set with the held-out
+rows, both fitted models, their held-out errors and the feature importances are
+saved as tables below one folder; every later job for the same building and
+as_of reads them.  One building and all buildings are fitted by the same
+functions, so both give the same forecasts.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.catalog import CampusTables, resolve_as_of
-from gridlens.ml import features, grouped, models
+from gridlens.catalog import CampusTables, resolve_as_of, ts_lit
+from gridlens.functions.numeric import exact_mean, round_double
+from gridlens.ml import features, models
 from gridlens.plans.dashboard import default_building
 from gridlens.plans.sqlparts import FIRST_BUILDING, since
 from gridlens.sources import sinks
@@ -30,6 +30,22 @@ def _run_key(tables_dir: str, building_id: str, as_of: str) -> str:
     return f"source={source}/building={building_id}/as_of={re.sub(r'[^0-9]', '', as_of)}"
 
 
+def _fit(training: DataFrame, keys: list[str], path: str) -> None:
+    """Fit both models of every group of training rows and save all tables of the run."""
+    spark = training.sparkSession
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        sinks.overwrite(df, f"{path}/{name}")
+        return sinks.read_back(spark, f"{path}/{name}", df.schema)
+
+    training = saved(training, "training")
+    train = training.filter(F.col("part") == "train")
+    forest = saved(models.fit_forest(train, keys), "forest")
+    values = saved(models.slot_values(models.fit_ridge(train, keys), forest, keys), "models")
+    saved(models.importances(forest, keys), "importances")
+    saved(models.metrics(values, training, keys), "metrics")
+
+
 class ForecastRun:
     """Inputs and saved models of one building's forecast at one as_of."""
 
@@ -44,8 +60,6 @@ class ForecastRun:
         self.path = sinks.warehouse_path(
             spark, f"{FORECAST_ROOT}/{_run_key(tables_dir, self.building_id, self.as_of)}", root
         )
-        self._training: DataFrame | None = None
-        self._models: tuple[PipelineModel, PipelineModel] | None = None
 
     def history(self, days: int = 60) -> DataFrame:
         return features.training_history(self.tables.readings, self.as_of, self.building_id, days)
@@ -54,67 +68,24 @@ class ForecastRun:
         return features.capped_sample(self.history(), seed=self.seed)
 
     def training(self) -> DataFrame:
-        """The training set with its train/test marks, built from the readings once per run."""
-        if self._training is None:
-            rows = features.training_set(self.capped(), self.tables.supplement, self.building_id)
-            self._training = features.with_split(rows, self.seed).checkpoint()
-        return self._training
-
-    def models(self) -> tuple[PipelineModel, PipelineModel]:
-        """(ridge, forest): loaded when saved for this run, else fitted on the train part and saved."""
-        if self._models is None:
-            ridge_path, forest_path = f"{self.path}/ridge", f"{self.path}/forest"
-            if sinks.path_exists(self.spark, f"{forest_path}/metadata"):
-                self._models = (PipelineModel.load(ridge_path), PipelineModel.load(forest_path))
-            else:
-                training = self.training()
-                train = training.filter(F.col("part") == "train")
-                if train.limit(1).count() == 0:
-                    # Too few rows to hold any out: fit on all of them.
-                    train = training
-                ridge, forest = models.fit_ridge(train), models.fit_forest(train)
-                ridge.write().overwrite().save(ridge_path)
-                forest.write().overwrite().save(forest_path)
-                self._models = (ridge, forest)
-                self._write_side_tables()
-        return self._models
-
-    def _write_side_tables(self) -> None:
-        sinks.overwrite(self.metrics(), f"{self.path}/metrics")
-        sinks.overwrite(self.importances(), f"{self.path}/importances")
+        """The training set as the readings give it now, with its train/test marks."""
+        return features.with_split(features.training_set(self.capped(), self.tables.supplement, self.building_id), self.seed)
+
+    def saved(self, name: str) -> DataFrame:
+        """A table of the run: training, forest, models, importances or metrics; the run is fitted if it is new."""
+        if not sinks.path_exists(self.spark, f"{self.path}/metrics/_SUCCESS"):
+            _fit(self.training(), ["building_id"], self.path)
+        return self.spark.read.parquet(f"{self.path}/{name}")
 
     def forecast(self) -> DataFrame:
-        ridge, forest = self.models()
-        frame = features.horizon(self.spark, self.as_of)
-        scored = models.predict(ridge, frame, "predicted_ridge")
-        scored = models.predict(forest, scored, "predicted_forest")
-        return scored.select("step", "label", "predicted_ridge", "predicted_forest").orderBy("step")
+        horizon = features.horizon(self.spark, self.as_of).select("step", "label", "hour", "weekday")
+        return models.forecasts(self.saved("models"), horizon, ["building_id"]).drop("building_id").orderBy("step")
 
     def metrics(self) -> DataFrame:
-        ridge, forest = self.models()
-        training = self.training()
-        test = training.filter(F.col("part") == "test")
-        counts = training.agg(
-            F.count_if(F.col("part") == "train").alias("train_rows"),
-            F.count_if(F.col("part") == "test").alias("test_rows"),
-            F.count_if(F.col("source") == "real").alias("real"),
-            F.count_if(F.col("source") == "supplement").alias("supplement"),
-        )
-        scores = models.metrics(ridge, test, "ridge").unionByName(models.metrics(forest, test, "forest"))
-        source = F.format_string("%d real rows + %d supplementary rows", "real", "supplement")
-        return scores.join(F.broadcast(counts), how="inner").select(
-            "model",
-            "mae",
-            "r2",
-            F.col("train_rows").cast("bigint"),
-            F.col("test_rows").cast("bigint"),
-            source.alias("data_source"),
-        )
+        return self.saved("metrics").drop("building_id")
 
     def importances(self) -> DataFrame:
-        _, forest = self.models()
-        rows = [(f, lab, round(v, 4)) for f, lab, v in models.importances(forest)]
-        return self.spark.createDataFrame(rows, "feature string, label string, importance double")
+        return self.saved("importances").drop("building_id").orderBy(F.desc("importance"), "feature")
 
 
 # ------------------------------------------------------------------ inputs
@@ -203,24 +174,50 @@ def forecast_building(spark: SparkSession, tables_dir: str, as_of=None, building
 # ------------------------------------------------------------------ every building
 
 
+def _all_path(spark: SparkSession, tables_dir: str, name: str, as_of: str, root: str | None) -> str:
+    source = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    return sinks.warehouse_path(spark, f"{FORECAST_ROOT}/{name}/source={source}/as_of={re.sub(r'[^0-9]', '', as_of)}", root)
+
+
 def forecast_all_buildings(spark: SparkSession, tables_dir: str, as_of=None, root: str | None = None) -> DataFrame:
     """Forecast every building with training rows, one model pair per building, in one job.
 
-    Writes the per-building run (forecasts, metrics and model parameters) as
-    one table, partitioned by building, and returns the forecast rows.
+    Saves models, metrics and importances per building, as the job for one building does.
     """
     tables = CampusTables(spark, tables_dir)
     as_of = resolve_as_of(tables, as_of)
     history = features.training_history(tables.readings, as_of)
-    rows = features.with_split(features.training_set(features.capped_sample(history), tables.supplement))
-    horizon = features.horizon(spark, as_of).toPandas()
-    fitted = grouped.fit_all(
-        rows, horizon, models.RIDGE_ALPHA, models.FOREST_TREES, models.FOREST_MIN_LEAF, models.FOREST_SEED
-    )
-    source = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    path = sinks.warehouse_path(spark, f"{FORECAST_ROOT}/all/source={source}/as_of={re.sub(r'[^0-9]', '', as_of)}", root)
-    sinks.overwrite(fitted, path)
-    stored = sinks.read_back(spark, path, fitted.schema)
-    return stored.filter(F.col("kind") == "forecast").select(
-        "building_id", "step", "label", "predicted_ridge", "predicted_forest"
-    )
+    training = features.with_split(features.training_set(features.capped_sample(history), tables.supplement))
+    path = _all_path(spark, tables_dir, "all", as_of, root)
+    _fit(training, ["building_id"], path)
+    horizon = features.horizon(spark, as_of).select("step", "label", "hour", "weekday")
+    return models.forecasts(spark.read.parquet(f"{path}/models"), horizon, ["building_id"])
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7, root: str | None = None) -> DataFrame:
+    """Replay the 24-hour forecasts of the last ``days`` days for every building and compare them with what was measured.
+
+    Each origin's models know only the readings before it.  Also writes the mean
+    absolute error per building and model.
+    """
+    tables = CampusTables(spark, tables_dir)
+    as_of = resolve_as_of(tables, as_of)
+    keys = ["origin", "building_id"]
+    origins = features.past_origins(spark, as_of, days)
+    capped = features.capped_samples_at(tables.readings, as_of, days)
+    training = features.with_split(features.training_set(capped, tables.supplement, origins=origins))
+    path = _all_path(spark, tables_dir, f"backtest-{int(days)}", as_of, root)
+    _fit(training, keys, path)
+    predicted = models.forecasts(spark.read.parquet(f"{path}/models"), features.horizons_at(origins), keys)
+
+    since, until = (ts_lit(as_of) - F.make_dt_interval(F.lit(n)) for n in (int(days), 0))
+    step = F.floor((F.unix_micros("event_time") - F.unix_micros(since)) / 3_600_000_000)
+    measured = tables.readings.filter((F.col("event_time") >= since) & (F.col("event_time") < until) & F.col("value").isNotNull())
+    hours = measured.groupBy("building_id", step.alias("hour")).agg(exact_mean(F.sum("value"), F.count("value"), 2).alias("actual"))
+    actual = hours.select((since + F.make_dt_interval(F.floor(F.col("hour") / 24).cast("int"))).alias("origin"), "building_id", (F.col("hour") % 24).cast("int").alias("step"), "actual")
+
+    sinks.overwrite(actual.join(predicted, [*keys, "step"]).select(*keys, "step", "actual", "predicted_ridge", "predicted_forest"), f"{path}/backtest")
+    found = spark.read.parquet(f"{path}/backtest")
+    errors = [round_double(F.avg(F.abs(F.col(f"predicted_{m}") - F.col("actual"))), 2).alias(m) for m in ("ridge", "forest")]
+    sinks.overwrite(found.groupBy("building_id").agg(*errors).unpivot("building_id", ["ridge", "forest"], "model", "mae"), f"{path}/errors")
+    return found
