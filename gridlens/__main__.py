@@ -4,10 +4,14 @@
     python -m gridlens run hourly_trend --tables /data/campus --as-of "2025-05-01 00:00:00" --show 20
     python -m gridlens run daily_rollup_upsert --tables /data/campus --day 2025-04-30
     python -m gridlens run scheduled_cleaning --tables /data/campus --out /data/reports/cleaning
+    python -m gridlens live --tables /data/campus --format kafka --every "1 second" \\
+        --option kafka.bootstrap.servers=broker:9092 --option subscribe=energy.raw
 
 An external scheduler calls it: the cleaning run every ten minutes, the daily
 rollup once a night for the previous day, the quality checks as often as
-wanted.  Options a job does not take are ignored.
+wanted.  Options a job does not take are ignored.  ``live`` runs ingest and
+alerts on the meter topic until it is stopped, and goes on from there when
+started again.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     from gridlens.plans import alerting, archive, cleaning, daily, dashboard, forecasting, health, ingest, listings, quality
     from gridlens.streaming import alerts as stream_alerts
     from gridlens.streaming import ingest as stream_ingest
-    from gridlens.streaming import state_tables
+    from gridlens.streaming import live, state_tables
 
     found: dict[str, Callable[..., DataFrame]] = {}
     for module in (
@@ -42,6 +46,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         stream_ingest,
         stream_alerts,
         state_tables,
+        live,
     ):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
@@ -65,6 +70,21 @@ def _options(fn: Callable[..., DataFrame], args: argparse.Namespace) -> dict:
     return {k: v for k, v in given.items() if v is not None and k in accepted}
 
 
+def run_live(args: argparse.Namespace) -> None:
+    """Run the live jobs on a topic: until stopped, or to its present end if no interval is given."""
+    from gridlens.session import get_session
+    from gridlens.sources.messages import read_message_stream
+    from gridlens.streaming.live import start_live_jobs
+
+    spark = get_session(app_name="gridlens-live")
+    options = dict(option.split("=", 1) for option in args.option)
+    trigger = {"processingTime": args.every} if args.every else None
+    queries = start_live_jobs(spark, args.tables, lambda: read_message_stream(spark, args.source, args.format, options), trigger)
+    while any(query.isActive for query in queries):
+        spark.streams.awaitAnyTermination()  # raises the error of a failed job, which ends both
+        spark.streams.resetTerminated()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m gridlens", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -82,8 +102,17 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--last-id", dest="last_id", type=int)
     run.add_argument("--out", help="write the result as Parquet here (overwrites)")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    live = sub.add_parser("live", help="run ingest and alerts on the meter topic")
+    live.add_argument("--tables", required=True, help="folder holding the building and rule tables")
+    live.add_argument("--source", help="folder of landed message files; not for a broker")
+    live.add_argument("--format", default="parquet", help="kafka, or the format of landed files")
+    live.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of the source")
+    live.add_argument("--every", help='interval between batches, such as "1 second"; without it the run ends with the topic')
     args = parser.parse_args(argv)
 
+    if args.command == "live":
+        run_live(args)
+        return 0
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():

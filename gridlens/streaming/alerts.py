@@ -97,7 +97,7 @@ def start_topic_alerts(messages: DataFrame, buildings: DataFrame, rules: DataFra
     return start(messages.writeStream.foreachBatch(process), checkpoint, trigger)
 
 
-def _rules_snapshot(spark: SparkSession, tables: CampusTables, root: str) -> DataFrame:
+def rules_snapshot(spark: SparkSession, tables: CampusTables, root: str) -> DataFrame:
     """Rules are read once per start: a snapshot written beside the job's state."""
     snapshot = f"{root}/rules"
     sinks.overwrite(tables.rules, snapshot)
@@ -114,22 +114,32 @@ def stream_alerts(
     """Run the engine over the stored readings as a stream; return every alert it raised."""
     tables = CampusTables(spark, tables_dir)
     root = job_root(spark, "alert-engine", tables_dir, state_root)
-    rules = _rules_snapshot(spark, tables, root)
+    rules = rules_snapshot(spark, tables, root)
     readings = table_stream(spark, tables_dir, "energy_readings", max_files_per_trigger)
     await_end(start_alert_engine(readings, rules, root, f"{root}/checkpoint"))
     return _raised(spark, root, READING_ALERT_SCHEMA)
 
 
+def topic_root(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> str:
+    """Folder of the alert job on the topic over a tables folder."""
+    return job_root(spark, "topic-alerts", tables_dir, state_root)
+
+
+def raised_on_topic(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Every alert that the job on the topic has raised so far."""
+    return _raised(spark, topic_root(spark, tables_dir, state_root), MESSAGE_ALERT_SCHEMA)
+
+
 def topic_alerts(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, state_root: str | None = None
 ) -> DataFrame:
     """Run the engine over the raw meter topic as a stream; return every alert it raised."""
     tables = CampusTables(spark, tables_dir)
-    root = job_root(spark, "topic-alerts", tables_dir, state_root)
-    rules = _rules_snapshot(spark, tables, root)
+    root = topic_root(spark, tables_dir, state_root)
+    rules = rules_snapshot(spark, tables, root)
     messages = table_stream(spark, tables_dir, "sensor_messages", max_files_per_trigger)
     await_end(start_topic_alerts(messages, tables.buildings, rules, root, f"{root}/checkpoint"))
-    return _raised(spark, root, MESSAGE_ALERT_SCHEMA)
+    return raised_on_topic(spark, tables_dir, state_root)
 
 
 # What the engine must have raised once every stored reading, or every message, has streamed through.

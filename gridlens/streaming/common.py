@@ -23,7 +23,7 @@ from gridlens.sources import sinks
 
 # Version of the checkpoint and sink layout; a new layout starts new folders
 # instead of resuming state written by an older one.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def job_root(spark: SparkSession, job: str, source: str, state_root: str | None = None) -> str:
@@ -87,3 +87,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
     """
     cols = [*(partition_cols or []), "batch_id"]
     sinks.replace_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, cols, rebalance=bool(partition_cols))
+
+
+def previous_state(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """The small table that the batch before left below ``path``; empty for the first batch.
+
+    There are two slots.  A batch reads the one that its predecessor wrote and
+    replaces the other, so a replayed batch finds what it read the first time.
+    """
+    return sinks.read_back(spark, f"{path}/{(batch_id - 1) % 2}", schema) if batch_id else spark.createDataFrame([], schema)
+
+
+def keep_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Leave a small table for the next batch."""
+    sinks.overwrite(df, f"{path}/{batch_id % 2}")

@@ -18,7 +18,7 @@ from gridlens.plans import alerting
 from gridlens.plans import ingest as ingest_plans
 from gridlens.streaming import alerts as stream_alerts
 from gridlens.streaming import ingest as stream_ingest
-from gridlens.streaming import state_tables
+from gridlens.streaming import live, state_tables
 from tests.conftest import TABLES, assert_matches_sql, data_root, duck_for
 
 PIECES = 5
@@ -127,3 +127,22 @@ def test_batched_alert_engine_with_chunked_windows(spark, staged):
         assert_matches_sql(df, duck_for(target), alerting.STREAM_ALERTS_SQL)
     finally:
         spark.conf.unset(CHUNK_OPTION)
+
+
+def test_live_jobs_across_batches_and_restart(spark, staged):
+    def job(s, d, **kwargs):
+        return live.run_live_jobs(s, d, max_files_per_trigger=1)
+
+    target, df = _first_then_rest(spark, staged, job, "sensor_messages", "kafka_ts")
+    found = df.collect()
+    assert_matches_sql(df, duck_for(target), live.RUN_LIVE_JOBS_SQL)
+    assert sum(r["alerts"] for r in found) > 0
+    assert sorted(live.run_live_jobs(spark, target).collect()) == sorted(found)
+
+
+def test_status_across_batches_and_restart(spark, staged):
+    def job(s, d):
+        return state_tables.live_building_status(s, d, max_files_per_trigger=1)
+
+    target, df = _first_then_rest(spark, staged, job, "energy_readings", "id")
+    assert_matches_sql(df, duck_for(target), state_tables.LIVE_BUILDING_STATUS_SQL)
