@@ -2,8 +2,9 @@
 
 Every node of a page gets a density: its characters per tag, lowered where many
 of them belong to links.  The node whose children have the largest sum of
-densities marks the content.  Around it, the content reaches up as far as the
-density does not fall below the lowest on the way to the body.
+densities marks the content.  If it lies in an article element, that is the
+text.  Otherwise the lowest density on its way up to the body is the threshold
+for everything beside that way: blocks that reach it belong to the text too.
 """
 
 from __future__ import annotations
@@ -35,33 +36,36 @@ _ASIDE_WORDS = frozenset(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ROOTS = frozenset(("html", "body", "main", "article"))
+# Running text, kept beside the densest node however short it is, unless it is made of links.
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+NO, YES, BY_NAME = 0, 1, 2  # whether an element stands beside the article; the last only by its class, id or role
 
 
 class Node:
-    __slots__ = ("tag", "parent", "content", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "content", "beside", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, beside: int = NO):
+        self.tag, self.parent, self.beside, self.aside = tag, parent, beside, False
         self.content: list[Node | str] = []
 
 
-def _beside(tag: str, attributes: str, parent: Node) -> bool:
+def _beside(tag: str, attributes: str, parent: Node) -> int:
     """Whether an element is not part of the article."""
     if tag in _ROOTS:
-        return False
+        return NO
     if tag in _ASIDE_TAGS:
-        return True
+        return YES
     if tag == "header":
         while parent and parent.tag != "article":
             parent = parent.parent
-        return parent is None
+        return YES if parent is None else NO
     for name, value in _NAMES.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
+            return YES
         if name in ("class", "id", "role") and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return BY_NAME
+    return NO
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -88,7 +92,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             if node and node.parent and node.tag in closes:
                 here = node.parent
-        node = Node(tag, here, here.aside or _beside(tag, m[4], here))
+        node = Node(tag, here, _beside(tag, m[4], here))
         here.content.append(node)
         nodes.append(node)
         if tag not in _VOID and not m[4].endswith("/"):
@@ -98,7 +102,37 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
-def _measure(nodes: list[Node]) -> None:
+def _way_up(node: Node | None) -> Iterator[Node]:
+    while node:
+        yield node
+        node = node.parent
+
+
+def _set_aside(nodes: list[Node]) -> None:
+    """Mark what stands beside the article.
+
+    A name such as "has-sidebar" may belong to an element around the whole
+    page.  One that holds the main element, the longest article or most of the
+    text is not set aside for its name.
+    """
+    for node in nodes:
+        node.aside = node.beside == YES or node.parent is not None and node.parent.aside
+    if not any(node.beside == BY_NAME for node in nodes):
+        return
+    _count(nodes)
+    inner = [node for node in nodes if not node.aside]
+    anchors = [node for node in inner if node.tag == "main"]
+    anchors += sorted((node for node in inner if node.tag == "article"), key=lambda node: node.chars)[-1:]
+    around = {node for anchor in anchors for node in _way_up(anchor)}
+    if not anchors:
+        title = next((node for node in inner if node.tag == "h1"), None)
+        around = {node for node in (_way_up(title) if title else inner) if 2 * node.chars > nodes[0].chars}
+    for node in nodes:
+        by_name = node.beside == BY_NAME and node not in around
+        node.aside = node.beside == YES or by_name or node.parent is not None and node.parent.aside
+
+
+def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.chars = node.tags = node.link_chars = node.link_tags = 0
         for part in node.content:
@@ -111,6 +145,10 @@ def _measure(nodes: list[Node]) -> None:
                 node.link_tags += part.link_tags + (part.tag == "a")
         if node.tag == "a":
             node.link_chars = node.chars
+
+
+def _measure(nodes: list[Node]) -> None:
+    _count(nodes)
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     link_share = body.link_chars / max(body.chars, 1)
     for node in nodes:
@@ -123,21 +161,24 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def _content(nodes: list[Node]) -> Node:
-    """The subtree with the largest density sum, extended towards the body."""
+    """The element that holds the text; what does not belong to it inside is set aside."""
+    _set_aside(nodes)
     _measure(nodes)
-    inner = [n for n in nodes if not n.aside and n.tag not in ("html", "body")]
+    inner = [n for n in nodes if not n.aside]
     best = max(inner, key=lambda n: (n.total, n.density), default=nodes[0])
-    path = [best]
-    while path[-1].parent and path[-1].tag != "body":
-        path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    chosen = best
-    for node in path[1:]:
-        if chosen.tag == "article" or node.tag in ("body", "html") and chosen.tag not in _INLINE and chosen.tag != "p":
-            break
-        if node.density >= threshold:
-            chosen = node
-    return chosen
+    path = list(_way_up(best))
+    if article := next((node for node in path if node.tag == "article"), None):
+        return article
+    top = next((i for i, node in enumerate(path) if node.tag == "body"), len(path) - 1)
+    threshold = min(node.density for node in path[: top + 1])
+    on_path = set(path)
+    for node in path[: top + 1]:
+        for part in node.content:
+            if isinstance(part, str) or part in on_path or part.tag in _INLINE:
+                continue
+            links = part.link_tags > 1 and 2 * part.link_chars > part.chars
+            part.aside = part.aside or links or node is not best and part.tag not in _TEXT_TAGS and part.density < threshold
+    return path[top]
 
 
 def _blocks(top: Node) -> Iterator[str]:
