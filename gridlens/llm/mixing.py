@@ -127,3 +127,17 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float, most: float =
     targets = source_targets(docs, weights, share, most).checkpoint()
     pieces = mix_pieces(docs, targets, block)
     return pieces.groupBy("source", "bucket", "place", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken")).drop("bucket", "place", "source")
+
+
+def scheduled_documents(docs: DataFrame, weights: DataFrame, share: float, most: float = 2, block: int = BLOCK_WORDS) -> DataFrame:
+    """doc_id and slot for each time that the mix takes a document, to the nearest whole number.
+
+    Arguments as for mix_sources.  Of rows that share a doc_id, the one taken
+    most often counts.
+    """
+    docs = docs.select("doc_id", "source", "size").checkpoint()
+    pieces = mix_pieces(docs, source_targets(docs, weights, share, most).checkpoint(), block).where("words > 0")
+    begins = F.array_sort(F.collect_list(F.when(F.col("first") == 0, F.col("slot"))))
+    taken = pieces.groupBy("source", "bucket", "place", "doc_id", "size").agg(F.round(F.sum("words") / F.col("size")).cast("int").alias("times"), begins.alias("slots"))
+    slots = taken.where("times > 0").groupBy("doc_id").agg(F.max(F.struct("times", F.slice("slots", 1, F.col("times")).alias("slots"))).alias("most"))
+    return slots.select("doc_id", F.explode("most.slots").alias("slot"))
