@@ -178,7 +178,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.05, doubt
 
     docs: doc_id, text, lang; other columns are ignored.  Returns doc_id, the
     counts, base_failed (fewer than 10 words, or over 20 % of the words in
-    repeated five-word runs) and kept.  Null and empty texts have no words and
+    repeated five-word runs), kept and lang.  Null and empty texts have no words and
     fail.  Repeated rows each get their own equal verdict.
     """
     counts = quality_counts(docs).checkpoint()
@@ -187,9 +187,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.05, doubt
     over = F.lit(False)
     for rule in RULES:
         over = over | F.coalesce(_ratio(rule) > F.col(rule), F.lit(False))
-    return (
-        counts.join(cutoffs, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left")
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ~over)
-        .drop("stratum", *RULES)
-    )
+    judged = counts.join(cutoffs, F.coalesce("lang", F.lit("")) == F.col("stratum"), "left").withColumn("base_failed", failed)
+    names = [name for name in counts.columns if name != "lang"]
+    return judged.select(*names, "base_failed", (~F.col("base_failed") & ~over).alias("kept"), "lang")

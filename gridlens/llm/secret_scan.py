@@ -9,6 +9,7 @@ layer is mapped back to the place in the text that holds it.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from array import array
@@ -33,6 +34,7 @@ _LINE = re.compile(r"[^\n]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # The same broken into lines, as mail does it: every further line holds nothing else.
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++(?=={0,2}[\x20\t]*+(?:\r?\n|\Z)))++={0,2}")
+_LINES = re.compile(r"[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)*+={0,2}")
 _BREAK = re.compile(r"\r?\n")
 _PIECE, _OVERLAP = 1 << 23, 1 << 16  # compressed data is read in pieces that overlap
 
@@ -84,9 +86,32 @@ def _inflated(data: bytes) -> Iterator[str]:
         return
 
 
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] != b"" and data[0] & 0x0F == 8 and int.from_bytes(data[:2]) % 31 == 0
+
+
+def _wrapped(text: str) -> Iterator[re.Match]:
+    """Base64 in lines that follow each other as one.
+
+    A word on the line above may look like a part of it, so later lines are
+    tried as the beginning too: one for each way to part the characters into
+    fours, and every line that begins compressed data.
+    """
+    for m in _WRAPPED.finditer(text):
+        tried, before, at = set(), 0, m.start()
+        for line in _BREAK.split(m[0]):
+            head = line[:4].replace("-", "+").replace("_", "/")
+            if before % 4 not in tried or len(head) == 4 and "=" not in head and _is_compressed(base64.b64decode(head)):
+                tried.add(before % 4)
+                if found := _LINES.match(text, at, m.end()):
+                    yield found
+            before += len(line)
+            at += len(line) + (2 if text.startswith("\r", at + len(line)) else 1)
+
+
 def _packed(layer: Layer) -> Iterator[Layer]:
     """Decode base64: each line by itself, since it may be complete, and lines that follow each other as one."""
-    for m in chain(_BASE64.finditer(layer.text), _WRAPPED.finditer(layer.text)):
+    for m in chain(_BASE64.finditer(layer.text), _wrapped(layer.text)):
         breaks = [(x.start(), x.end() - x.start()) for x in _BREAK.finditer(m[0])]
         body = _BREAK.sub("", m[0]).rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
@@ -94,7 +119,7 @@ def _packed(layer: Layer) -> Iterator[Layer]:
                 continue
             body = body[:-1]  # a word on the line below was taken for the end
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or data[0] & 0x0F == 8 and int.from_bytes(data[:2]) % 31 == 0:
+        if _is_compressed(data):
             for text in _inflated(data):
                 yield Layer(text, f"{layer.path}/base64/compressed", lambda a, b, m=m: layer.place(*m.span()))
         text = data.decode(errors="surrogateescape")  # bytes that are no text stay one character each
@@ -132,17 +157,22 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     """(start, kind index, end, path) of every secret, sorted; path is empty for those in plain form."""
     found = {(start, KINDS.index(kind), end): "" for kind, start, end in find_secrets(text)}
-    work, seen = [Layer(text, "", lambda a, b: (a, b))], set()
+    # Layers are finished one by one, so only those around the current one are held.
+    work, seen = [unwrap(Layer(text, "", lambda a, b: (a, b)))], set()
     while work:
-        for layer in unwrap(work.pop()):
-            state = (layer.text, layer.place(0, len(layer.text)))
-            if state in seen:
-                continue
-            seen.add(state)
-            work.append(layer)
-            for kind, start, end in find_secrets(layer.text):
-                start, end = layer.place(start, end)
-                found.setdefault((start, KINDS.index(kind), end), layer.path)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest()
+        state = (digest, layer.place(0, len(layer.text)))
+        if state in seen:
+            continue
+        seen.add(state)
+        work.append(unwrap(layer))
+        for kind, start, end in find_secrets(layer.text):
+            start, end = layer.place(start, end)
+            found.setdefault((start, KINDS.index(kind), end), layer.path)
     return sorted((*key, path) for key, path in found.items())
 
 
@@ -152,7 +182,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     docs: doc_id, text; other columns are ignored.  Returns doc_id and secrets:
     kind (assign, access, hex), start and end in characters of the text, end
     exclusive, and path, the encodings around the secret (empty if in plain
-    form), ordered by start and kind.  Null and empty texts have none.
+    form), ordered by start and kind.  Null and empty texts have none; every
+    row is scanned by itself, also when ids or texts repeat.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
