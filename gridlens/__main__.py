@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every named job, by name."""
-    from gridlens.plans import alerting, archive, cleaning, daily, dashboard, forecasting, health, ingest, listings, quality
+    from gridlens.plans import alerting, archive, cleaning, consumption, daily, dashboard, forecasting, health, ingest, listings, quality, snapshot
     from gridlens.streaming import alerts as stream_alerts
     from gridlens.streaming import ingest as stream_ingest
     from gridlens.streaming import live, state_tables
@@ -43,6 +43,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         quality,
         forecasting,
         health,
+        consumption,
+        snapshot,
         stream_ingest,
         stream_alerts,
         state_tables,

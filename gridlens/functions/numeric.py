@@ -39,3 +39,8 @@ def pct_change(current: Column | str, base: Column | str, digits: int = 1) -> Co
 def clip0(c: Column | str) -> Column:
     """Clip below at zero."""
     return F.greatest(_col(c), F.lit(0.0))
+
+
+def grouped_digits(c: Column | str) -> Column:
+    """A whole number as text with a comma between groups of three digits."""
+    return F.format_number(_col(c), 0)

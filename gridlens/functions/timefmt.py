@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from gridlens.catalog import as_of_text, ts_lit
 
 
+# Ranges a dashboard user can choose, in hours.
+RANGES = {"today": 24, "week": 168, "month": 720}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,6 +42,11 @@ def hour_of_day_label(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "HH:00")
 
 
+def iso_text(ts: Column | str) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of a timestamp; fractions of a second are cut off."""
+    return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss")
+
+
 def weekday_monday0(ts: Column | str) -> Column:
     """Weekday with Monday = 0 through Sunday = 6."""
     return F.weekday(_col(ts))

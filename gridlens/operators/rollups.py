@@ -110,17 +110,13 @@ def region_heatmap(readings: DataFrame, as_of, hours: int = 24) -> DataFrame:
 
 
 def region_heatmap_wide(readings: DataFrame, as_of, hours: int = 24) -> DataFrame:
-    """The heat map as a matrix: one row per region, one column per building.
+    """The heat map as a matrix: one row per region, with the mean load of each of its buildings in the map ``loads``.
 
-    The column list is the set of buildings with data in the window, taken
-    from the long form (one row per region and building, so bounded by the
-    building dimension); empty cells are null.
+    A map takes any number of buildings without their names being known
+    beforehand; ``loads['B000001']`` is one cell, null where it is empty.
     """
-    long = region_heatmap(readings, as_of, hours)
-    buildings = [r[0] for r in long.select("building_id").distinct().orderBy("building_id").collect()]
-    return (
-        long.groupBy("region_id").pivot("building_id", buildings).agg(F.first("avg_value")).orderBy("region_id")
-    )
+    cells = F.array_sort(F.collect_list(F.struct("building_id", "avg_value")))
+    return region_heatmap(readings, as_of, hours).groupBy("region_id").agg(F.map_from_entries(cells).alias("loads")).orderBy("region_id")
 
 
 def share_of_total(readings: DataFrame, as_of, hours: int = 24) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Operational health reports: late arrivals, alert resolution times, meter electrics quality."""
+"""Operational health reports: late arrivals, alert resolution times, meter electrics quality, silent meters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.catalog import CampusTables
+from gridlens.catalog import CampusTables, resolve_as_of
 from gridlens.functions.numeric import round_double
+from gridlens.operators import stretches
+from gridlens.plans.sqlparts import CLOCK
 
 LATE_SECONDS = 3600
 
@@ -91,3 +93,23 @@ def meter_electrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("voltage").isNull() | (F.col("voltage") == 0)).alias("bad_voltage"),
         F.count_if(F.col("value").isNull()).alias("missing_value"),
     )
+
+
+METER_OUTAGES_SQL = f"""
+with t as (
+  select distinct meter_id, event_time from energy_readings where meter_id is not null and event_time <= {CLOCK}),
+g as (select meter_id, event_time as silent_from, lead(event_time) over (partition by meter_id order by event_time) as silent_to from t),
+o as (
+  select *, epoch_us(coalesce(silent_to, {CLOCK})) - epoch_us(silent_from) as length from g)
+select m.meter_id, m.building_id, o.silent_from, o.silent_to, o.length / 3600000000.0 as silent_hours
+from meter_info m join o on o.meter_id = m.meter_id where m.status = 1 and o.length > 3600000000
+union all
+select meter_id, building_id, null, null, null from meter_info m
+where status = 1 and not exists (select 1 from t where t.meter_id = m.meter_id)
+"""
+
+
+def meter_outages(spark: SparkSession, tables_dir: str, as_of=None, hours: float = 1) -> DataFrame:
+    """Stretches in which an active meter was silent for more than ``hours``, silent and never heard meters included."""
+    t = CampusTables(spark, tables_dir)
+    return stretches.meter_outages(t.readings, t.meters, resolve_as_of(t, as_of), hours)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gridlens.catalog import CampusTables, resolve_as_of, ts_lit
 from gridlens.functions import labels
-from gridlens.functions.timefmt import since as since_lit
 from gridlens.operators import quality, rollups
+from gridlens.operators.hours import building_loads, hour_sums
+from gridlens.operators.joins import materialize, one_row_join
 from gridlens.plans.sqlparts import CLOCK, exact_mean, since
 from gridlens.sources import sinks
 
@@ -94,32 +95,26 @@ from base
 def building_scorecard(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One dashboard row per building: recent total and share, live status, tier, category, alerts.
 
-    Every part is a per-building aggregate (bounded by the building table)
-    joined to the building dimension by exact building_id; adaptive execution
-    broadcasts the parts at run time when their measured size allows.
+    The readings are scanned once, for sums per building and hour that all the
+    load figures follow from.
     """
     t = CampusTables(spark, tables_dir)
     as_of = resolve_as_of(t, as_of)
-    share = rollups.share_of_total(t.readings, as_of, 24)
-    current = rollups.latest_hour_means(t.readings, since_lit(as_of, hours=1))
-    tiers = rollups.load_tiers(t.readings, t.buildings, as_of).select("building_id", "tier")
+    loads = materialize(building_loads(hour_sums(t.readings, as_of, (1, 24)), recent=1))
+    loads = one_row_join(loads, loads.agg(F.sum("total").alias("grand")))
     ranking = rollups.alert_building_ranking(t.alerts, as_of).select("building_id", "alert_count", "open_count")
-    base = t.buildings.select(
-        "building_id", "building_name", labels.building_category("building_type").alias("category")
-    )
-    joined = base
-    for part in (share, current, tiers, ranking):
-        joined = joined.join(part, "building_id", "left")
+    joined = t.buildings.join(loads, "building_id", "left").join(ranking, "building_id", "left")
+    share = F.round(F.try_divide(F.col("total") * 100, F.col("grand")), 1).cast("double")
     value = F.coalesce("current_value", F.lit(0.0))
     return joined.select(
         "building_id",
         "building_name",
-        "category",
+        labels.building_category("building_type").alias("category"),
         F.coalesce("total", F.lit(0).cast("decimal(22,2)")).alias("total_24h"),
-        F.coalesce("share_pct", F.lit(0.0)).alias("share_pct"),
+        F.coalesce(share, F.lit(0.0)).alias("share_pct"),
         value.alias("current_value"),
         labels.power_level(value).alias("level"),
-        "tier",
+        labels.load_tier(F.coalesce("peak", F.lit(0.0))).alias("tier"),
         F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alerts_7d"),
         F.coalesce("open_count", F.lit(0)).cast("bigint").alias("open_7d"),
     )

@@ -180,13 +180,7 @@ def test_wide_heatmap_round_trips_the_long_form(spark, tables_dir):
     as_of = "2025-05-01 00:00:00"
     long = {(r["region_id"], r["building_id"]): r["avg_value"] for r in rollups.region_heatmap(readings, as_of).collect()}
     wide = rollups.region_heatmap_wide(readings, as_of)
-    buildings = [c for c in wide.columns if c != "region_id"]
-    assert sorted(buildings) == sorted({b for _, b in long})
-    cells = {}
-    for row in wide.collect():
-        for b in buildings:
-            if row[b] is not None:
-                cells[(row["region_id"], b)] = row[b]
+    cells = {(row["region_id"], b): load for row in wide.collect() for b, load in row["loads"].items()}
     assert cells == long
 
 

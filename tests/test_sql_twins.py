@@ -21,6 +21,8 @@ MODULES = [
     "gridlens.plans.quality",
     "gridlens.plans.forecasting",
     "gridlens.plans.health",
+    "gridlens.plans.consumption",
+    "gridlens.plans.snapshot",
     "gridlens.streaming.ingest",
     "gridlens.streaming.alerts",
     "gridlens.streaming.state_tables",
