@@ -63,7 +63,7 @@ def test_meter_outages(spark):
     rows = [(1, "B1", "M1", 1, 0), (2, "B1", "M1", None, 60), (3, "B1", "M1", 1, 121), (4, "B1", "M1", 1, 125), (5, "B1", "M2", 1, 150), (6, "B1", "M3", 1, 900), (7, "B1", "M4", 1, 0)]
     meters = spark.createDataFrame([("M1", "B1", 1), ("M2", None, 1), ("M3", "B9", 1), ("M4", "B1", 0)], "meter_id string, building_id string, status int")
     found = sorted(rows_of(stretches.meter_outages(readings(spark, rows), meters, at(200))), key=str)
-    assert found == [("M1", "B1", at(125), None, 1.25), ("M1", "B1", at(60), at(121), 61 / 60), ("M3", "B9", None, None, None)]
+    assert found == [("M1", "B1", at(60), at(121), 61 / 60), ("M1", "B1", at(125), None, 1.25), ("M3", "B9", None, None, None)]
     # M2 reported 50 minutes ago: no outage.  With a longer limit only the meter never heard is left.
     assert [r[0] for r in rows_of(stretches.meter_outages(readings(spark, rows), meters, at(200), hours=2))] == ["M3"]
 
