@@ -10,7 +10,7 @@ import pytest
 
 from gridlens.catalog import CampusTables
 from gridlens.operators import curves, hours, rollups, stretches
-from gridlens.plans import consumption, quality, snapshot
+from gridlens.plans import alerting, consumption, health, quality, snapshot
 from tests.conftest import assert_matches_sql, duck_for, rows_of
 from tests.test_edge_cases import T0, readings
 
@@ -121,6 +121,8 @@ def test_snapshot_without_readings(spark, tables_dir):
     (consumption.saving_report, consumption.SAVING_REPORT_SQL),
     (snapshot.dashboard_snapshot, snapshot.DASHBOARD_SNAPSHOT_SQL),
     (quality.building_scorecard, quality.BUILDING_SCORECARD_SQL),
+    (health.meter_outages, health.METER_OUTAGES_SQL),
+    (alerting.alert_incidents, alerting.ALERT_INCIDENTS_SQL),
 ])
 def test_tables_with_nulls_and_repeated_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), duck_for(odd_dir), sql)
