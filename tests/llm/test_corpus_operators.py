@@ -124,9 +124,11 @@ def test_near_vectors(spark):
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     linked = [(a, b) for a, b in itertools.combinations(range(len(x)), 2) if label[a] is not None and label[a] == label[b] and unit[a] @ unit[b] >= 0.93]
     degree, expected = np.bincount(np.array(linked).ravel(), minlength=len(x)), _groups(len(x), linked)
-    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, copies int").repartition(3)).collect()}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, copies int").repartition(3)
     assert len(linked) > 100
-    assert found == {i: (expected[i], degree[i]) for i in range(len(x))} | {1000 + i: (1000 + i, 0) for i in range(len(odd))}
+    for groups in (near_vector_groups(table), near_vector_groups(table, part_values=700)):  # one part per label, and several
+        found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in groups.collect()}
+        assert found == {i: (expected[i], degree[i]) for i in range(len(x))} | {1000 + i: (1000 + i, 0) for i in range(len(odd))}
 
 
 def test_source_mix(spark, prose):
