@@ -9,7 +9,7 @@ from gridlens.llm.components import connected_components, star_components
 from gridlens.llm.corpus import beside_texts
 from gridlens.llm.fuzzy_lines import remove_fuzzy_lines
 from gridlens.llm.mixing import count_words, cycled_weights, mix_pieces, mix_sources, source_schedule, source_targets
-from gridlens.llm.near_duplicates import near_duplicate_groups
+from gridlens.llm.near_duplicates import DEPTH, candidate_links, near_duplicate_groups
 from gridlens.llm.near_vectors import near_vector_groups
 from gridlens.llm.repeated_bytes import remove_repeated_bytes
 from gridlens.llm.repeated_sentences import remove_repeated_sentences
@@ -110,6 +110,14 @@ def test_near_duplicate_groups(spark, docs, prose):
     assert near_duplicate_groups(docs([])).count() == 0
 
 
+def test_large_buckets_are_compared_whole(spark):
+    # Made-up minima: all documents share the first path, and only pairs of them share more, but no other path.
+    n, repeats, size = 2500, 7, 7 * DEPTH
+    rows = [(i, [1] * DEPTH + [i if k % DEPTH == 0 else -(i // 2) - 1 for k in range(DEPTH, size)]) for i in range(n)]
+    links = candidate_links(spark.createDataFrame(rows, "node long, minima array<int>").repartition(3), repeats, 0.8)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, n, 2)}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
