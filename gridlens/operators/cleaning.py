@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.joins import stats_join
-from gridlens.operators.sequence import add_chunks, chunk_rows, largest_key, micros
+from gridlens.operators.sequence import add_chunks, chunk_rows, deal_out, key_sizes, largest_key, micros
 
 ORDER = ["event_time", "id"]
 SIGMA_N = 3
@@ -57,8 +57,11 @@ def fill_gaps(
     """
     rows = readings.filter(F.col("meter_id").isNotNull())
     size = chunk_rows(rows, rows_per_chunk)
-    meters_fit = largest_key(rows, ["meter_id"]) <= size
-    if dedup and not meters_fit:
+    largest, total = key_sizes(rows, ["meter_id"])
+    meters_fit = largest <= size
+    if meters_fit:
+        rows = deal_out(rows, ["meter_id"], total)
+    elif dedup:
         # A hot meter: drop copies with the map-side combined aggregate first,
         # so a large group of copies never reaches one chunk.
         rows = dedup_first(rows)
