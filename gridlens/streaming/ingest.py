@@ -76,7 +76,9 @@ TABLES = {"readings": READINGS_SCHEMA, "usage": USAGE_SCHEMA, "rejected": REJECT
 
 def ingest_batch(batch: DataFrame, batch_id: int, buildings: DataFrame, out_root: str) -> None:
     """Validate the new messages of a micro-batch and write their readings, usage rows and rejects."""
-    validated = msg.validate_messages(new_messages(batch, batch_id, out_root), buildings).persist()
+    validated = msg.validate_messages(new_messages(batch, batch_id, out_root), buildings)
+    # Only rejects keep their payload, which is most of a message.
+    validated = validated.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).persist()
     try:
         for name, rows in _results(validated, buildings).items():
             write_batch(rows, f"{out_root}/{name}", batch_id, ["event_date"] if "event_date" in rows.columns else None)
