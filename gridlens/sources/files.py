@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.operators import anomaly, cleaning
-from gridlens.sources.messages import wall_clock_time
+from gridlens.sources.messages import number, wall_clock_time
 
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
         T.StructField("building_id", T.StringType()),
         T.StructField("meter_id", T.StringType()),
-        T.StructField("value", T.StringType()),
+        T.StructField("value", T.VariantType()),
         T.StructField("event_time", T.StringType()),
     ]
 )
@@ -30,16 +30,17 @@ FILE_COLUMNS = ["id", "building_id", "meter_id", "value", "event_time"]
 def read_json_readings(spark: SparkSession, path: str) -> DataFrame:
     """Reading records from JSON array files; records whose id, time or value does not parse are dropped.
 
-    A null value parses: it is a gap for the cleaning to fill.
+    A null value parses: it is a gap for the cleaning to fill.  Values are read
+    as variants, since Spark reads a number's place in the file again to give it as text.
     """
     raw = spark.read.schema(RECORD_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
     typed = raw.select(
         "id",
         "building_id",
         "meter_id",
-        F.round(F.col("value").try_cast("decimal(38,18)"), 2).try_cast("decimal(12,2)").alias("value"),
+        number(F.col("value"), "decimal(12,2)", 2).alias("value"),
         wall_clock_time(F.col("event_time")).alias("event_time"),
-        F.col("value").isNull().alias("__gap"),
+        (F.col("value").isNull() | F.is_variant_null("value")).alias("__gap"),
     )
     parsed = F.col("id").isNotNull() & F.col("event_time").isNotNull() & (F.col("__gap") | F.col("value").isNotNull())
     return typed.filter(parsed).drop("__gap")

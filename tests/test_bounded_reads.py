@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from gridlens.sources import files
 from gridlens.streaming import ingest
 
 # Made up for these tests.
@@ -18,6 +19,18 @@ def _messages(spark):
     return rows.withColumn("kafka_ts", F.lit("2025-03-01 00:00:03").cast("timestamp"))
 
 
+def test_number_values_are_not_read_again(spark, tmp_path):
+    records = [{"id": i, "building_id": "B1", "meter_id": "M1", "value": i / 4, "event_time": "2025-03-01T00:00:00Z"} for i in range(5000)]
+    records += [records[0] | {"id": -1, "value": None}, records[0] | {"id": -2, "value": "2.5"}, records[0] | {"id": -3, "value": "x"}]
+    path = tmp_path / "records.json"
+    path.write_text(json.dumps(records))
+    read = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = read.getLong("bytesRead")
+    found = {r["id"]: r["value"] for r in files.read_json_readings(spark, str(path)).collect()}
+    assert read.getLong("bytesRead") - before < 4 * path.stat().st_size
+    assert len(found) == 5002 and found[-1] is None and float(found[-2]) == 2.5 and float(found[4999]) == 1249.75
+
+
 def test_ingest_keeps_the_payload_of_rejects_only(spark, tmp_path, monkeypatch):
     kept = []
     results = ingest._results
