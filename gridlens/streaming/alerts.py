@@ -56,11 +56,12 @@ def stored_alerts(batch: DataFrame) -> DataFrame:
 
 
 CARRY = SPIKE_WINDOW - 1
+WINDOWED = ["building_id", "meter_id", "value", "event_time"]  # all that the engine needs of a reading besides its arrival
 
 
 def alert_batch(readings: DataFrame, batch_id: int, rules: DataFrame, root: str, arrival: Arrival = READINGS) -> None:
     """Window the readings of one micro-batch with the carried ones, write its alerts and the new carry."""
-    columns = list(dict.fromkeys([*arrival.keys, *arrival.order, "building_id", "meter_id", "value", "event_time"]))
+    columns = list(dict.fromkeys([*arrival.keys, *arrival.order, *WINDOWED]))
     fresh = readings.filter(F.col("value").isNotNull()).withColumn("arrival_batch", F.lit(int(batch_id)).cast("long")).select(*columns)
     carried = sinks.read_back(readings.sparkSession, f"{root}/window/{(batch_id - 1) % 2}", fresh.schema) if batch_id else fresh.limit(0)
     rows = fresh.withColumn("__new", F.lit(True)).unionByName(carried.withColumn("__new", F.lit(False)))
@@ -90,7 +91,7 @@ def start_topic_alerts(messages: DataFrame, buildings: DataFrame, rules: DataFra
 
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = msg.validate_messages(new_messages(batch, batch_id, root), buildings)
-        accepted = validated.filter(F.col("reason").isNull()).persist()
+        accepted = validated.filter(F.col("reason").isNull()).select(*MESSAGES.keys, "kafka_ts", *WINDOWED).persist()
         alert_batch(accepted, batch_id, rules, root, MESSAGES)
         accepted.unpersist()
 

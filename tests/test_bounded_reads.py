@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from gridlens.sources import files
-from gridlens.streaming import ingest
+from gridlens.streaming import alerts, ingest
 
 # Made up for these tests.
 READING = {"event_time": "2025-03-01T00:00:02Z", "building_id": "B1", "region_id": "R1", "meter_id": "M1", "value": 10.25}
@@ -39,3 +39,14 @@ def test_ingest_keeps_the_payload_of_rejects_only(spark, tmp_path, monkeypatch):
     ingest.ingest_batch(_messages(spark), 0, buildings, str(tmp_path))
     assert sorted(map(tuple, kept)) == [(0, None), (1, None), (2, "no json")]
     assert [r["payload"] for r in ingest.written(spark, str(tmp_path), "rejected").collect()] == ["no json"]
+
+
+def test_topic_alerts_keep_no_payload(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(alerts, "alert_batch", lambda readings, *rest: kept.append((readings.columns, readings.count())))
+    _messages(spark).write.parquet(f"{tmp_path}/topic")
+    stream = spark.readStream.schema(spark.read.parquet(f"{tmp_path}/topic").schema).parquet(f"{tmp_path}/topic")
+    buildings = spark.createDataFrame([("B1", "office")], "building_id string, building_type string")
+    alerts.start_topic_alerts(stream, buildings, None, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    assert [count for _, count in kept] == [2]
+    assert set(kept[0][0]) == {"kafka_partition", "kafka_offset", "kafka_ts", "building_id", "meter_id", "value", "event_time"}
