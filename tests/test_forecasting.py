@@ -162,3 +162,10 @@ def test_backtest_knows_only_earlier_readings(spark, tmp_path):
     for r in forecasting.forecast_all_buildings(spark, f"{tmp_path}/cut", "2025-04-23 00:00:00", root=f"{tmp_path}/cut/out").collect():
         if same := first.get(("2025-04-23", r["building_id"], r["step"])):
             assert (r["predicted_ridge"], r["predicted_forest"]) == (same["predicted_ridge"], same["predicted_forest"])
+
+
+def test_forest_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    train = spark.range(400).selectExpr("concat('B', id % 50) as building_id", "id as row_id", "int(id % 24) as hour", "int(id % 7) as weekday", "double(id) as value")
+    leaves = models.fit_forest(train, ["building_id"], trees=2)
+    assert leaves.select(F.spark_partition_id()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
