@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from gridlens.llm import edits
 from gridlens.llm.components import connected_components, star_components
 from gridlens.llm.corpus import beside_texts
 from gridlens.llm.edits import Texts
@@ -264,6 +265,27 @@ def test_edits_within_a_limit():
     assert found.tolist() == [_distance(texts[i], texts[j]) <= n for i, j, n in zip(a, b, allowed, strict=True)]
 
 
+def test_pairs_lined_up_at_once(monkeypatch):
+    # Made-up texts with changes all over, in few and in many parts.
+    rng = random.Random(3)
+    for letters in ("ab", "abcdefgh ", "aé这b", "a𝄞b"):
+        texts = []
+        for size in [*range(12), *[60] * 12, *[150] * 8]:
+            text = [rng.choice(letters) for _ in range(size)]
+            copy = list(text)
+            for _ in range(rng.randrange(1 + size // 5)):
+                at = rng.randrange(len(copy) + 1)
+                copy[at : at + rng.randrange(2)] = rng.choice(["", rng.choice(letters)])
+            texts += ["".join(text), "".join(copy)]
+        a = np.arange(0, len(texts), 2)
+        exact = np.array([_distance(texts[i], texts[i + 1]) for i in a])
+        for held in (1 << 18, 100):
+            monkeypatch.setattr(edits, "REACHED", held)
+            for more in (-1, 0, 3):
+                allowed = np.maximum(exact + more, 0)
+                assert (Texts(pa.array(texts)).lined_up(a, a + 1, allowed) == (exact <= allowed)).all()
+
+
 def test_small_tables_may_be_sent_to_all_executors(spark):
     lists = spark.createDataFrame([(i, [i] * 3) for i in range(50)], "k long, v array<int>")
     texts = spark.range(60).withColumnRenamed("id", "k")
